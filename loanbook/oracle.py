@@ -1,20 +1,21 @@
 """Reference SQL for the queries whose result SQL can state exactly.
 
-Each statement lives beside its query's code as ``<query>.sql`` and runs in
-DuckDB over the raw tables registered as views under their own names.
+Each statement is a top-level ``<QUERY>_SQL`` constant beside its query's
+code and runs in DuckDB over the raw tables registered as views under their
+own names.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from loanbook.plans import arrivals, features, validation
 
-PACKAGES = ("loanbook.operators", "loanbook.plans")
+MODULES = (validation, features, arrivals)
 
 
 def reference_sql() -> dict[str, str]:
     out = {}
-    for pkg in PACKAGES:
-        for entry in resources.files(pkg).iterdir():
-            if entry.name.endswith(".sql"):
-                out[entry.name[: -len(".sql")]] = entry.read_text()
+    for module in MODULES:
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and isinstance(value, str):
+                out[name[: -len("_SQL")].lower()] = value
     return out

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import history, metrics, reports
 from loanbook.operators.models import with_holdout
-from loanbook.plans.validation import validated
+from loanbook.plans.validation import VALIDATION_CTES, validated
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +105,166 @@ def auc_exact(spark: SparkSession, root: str) -> DataFrame:
 
 def auc_binned(spark: SparkSession, root: str) -> DataFrame:
     return metrics.auc_binned(stand_in_scores(spark, root))
+
+
+# Reference SQL (DuckDB): the history windows, snapshot, joins and reports restated in SQL.
+
+FEATURE_CTES = VALIDATION_CTES + """,
+rf AS (
+  SELECT *,
+    CASE WHEN days_past_due = 0 THEN 'Current' WHEN days_past_due <= 30 THEN '1-30'
+      WHEN days_past_due <= 60 THEN '31-60' WHEN days_past_due <= 90 THEN '61-90' ELSE '90+' END AS dpd_bucket,
+    CASE WHEN scheduled_payment > 0 THEN actual_payment / scheduled_payment ELSE 1.0 END AS payment_ratio,
+    lag(days_past_due, 3) OVER w AS dpd_3mo_ago,
+    row_number() OVER (PARTITION BY facility_id ORDER BY period_end_date DESC) AS recency
+  FROM vp WINDOW w AS (PARTITION BY facility_id ORDER BY period_end_date)
+),
+rolling AS (
+  SELECT *,
+    CASE WHEN dpd_3mo_ago IS NOT NULL AND days_past_due > dpd_3mo_ago THEN 1 ELSE 0 END AS rolled_worse_3mo,
+    avg(payment_ratio) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS payment_ratio_trailing3_avg,
+    max(days_past_due) OVER (w ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS dpd_max_trailing6
+  FROM rf WINDOW w AS (PARTITION BY facility_id ORDER BY period_end_date)
+),
+snap AS (SELECT * FROM rolling WHERE recency = 1),
+ft AS (
+  SELECT b.borrower_id, s.facility_id, s.period_end_date, b.risk_tier, b.industry, b.years_in_business,
+    b.annual_revenue, f.facility_type, f.credit_limit, f.interest_rate, f.collateral_value,
+    s.outstanding_exposure, s.days_past_due, s.dpd_bucket,
+    CAST(trunc((year(s.period_end_date) - year(f.disbursement_date)) * 12
+      + month(s.period_end_date) - month(f.disbursement_date)
+      + CASE WHEN s.period_end_date = last_day(s.period_end_date) AND f.disbursement_date = last_day(f.disbursement_date)
+          THEN 0 ELSE (day(s.period_end_date) - day(f.disbursement_date)) / 31.0 END) AS INTEGER) AS vintage_months,
+    CASE WHEN f.credit_limit > 0 THEN s.outstanding_exposure / f.credit_limit END AS utilization_ratio,
+    s.rolled_worse_3mo, s.payment_ratio_trailing3_avg, s.dpd_max_trailing6
+  FROM snap s JOIN vf f ON s.facility_id = f.facility_id JOIN vb b ON f.borrower_id = b.borrower_id
+),
+labelled AS (
+  SELECT *, CASE WHEN days_past_due >= 60 OR rolled_worse_3mo = 1 THEN 1 ELSE 0 END AS label,
+    substr(md5('42:' || facility_id), 1, 8) >= 'c0000000' AS is_holdout
+  FROM ft
+)"""
+
+ROLLING_FEATURES_SQL = FEATURE_CTES + """
+SELECT facility_id, period_end_date, days_past_due, dpd_bucket, payment_ratio, dpd_3mo_ago, rolled_worse_3mo,
+  payment_ratio_trailing3_avg, dpd_max_trailing6 FROM rolling
+"""
+LATEST_SNAPSHOT_SQL = FEATURE_CTES + """
+SELECT facility_id, period_end_date, scheduled_payment, actual_payment, outstanding_exposure, days_past_due,
+  dpd_bucket, rolled_worse_3mo, payment_ratio_trailing3_avg, dpd_max_trailing6 FROM snap
+"""
+FEATURE_TABLE_SQL = FEATURE_CTES + "SELECT * FROM ft"
+PROXY_LABEL_SQL = FEATURE_CTES + "SELECT facility_id, label FROM labelled"
+HOLDOUT_SPLIT_SQL = FEATURE_CTES + "SELECT facility_id, is_holdout FROM labelled"
+DELINQUENCY_SUMMARY_SQL = FEATURE_CTES + """
+SELECT risk_tier, dpd_bucket, count(*) AS facility_count, avg(utilization_ratio) AS avg_utilization
+FROM ft GROUP BY risk_tier, dpd_bucket ORDER BY risk_tier ASC NULLS FIRST, dpd_bucket ASC NULLS FIRST
+"""
+TIER_BUCKET_MATRIX_SQL = FEATURE_CTES + """
+SELECT risk_tier, count(*) FILTER (WHERE dpd_bucket = 'Current') AS current,
+  count(*) FILTER (WHERE dpd_bucket = '1-30') AS dpd_1_30, count(*) FILTER (WHERE dpd_bucket = '31-60') AS dpd_31_60,
+  count(*) FILTER (WHERE dpd_bucket = '61-90') AS dpd_61_90, count(*) FILTER (WHERE dpd_bucket = '90+') AS dpd_90_plus
+FROM ft GROUP BY risk_tier
+"""
+BORROWER_EXPOSURE_ROLLUP_SQL = FEATURE_CTES + """
+SELECT borrower_id, count(*) AS facilities, sum(credit_limit) AS total_credit_limit,
+  sum(outstanding_exposure) AS total_exposure, sum(outstanding_exposure) / sum(credit_limit) AS utilization,
+  max(days_past_due) AS max_dpd,
+  CASE WHEN max(days_past_due) = 0 THEN 'Current' WHEN max(days_past_due) <= 30 THEN '1-30'
+    WHEN max(days_past_due) <= 60 THEN '31-60' WHEN max(days_past_due) <= 90 THEN '61-90' ELSE '90+' END AS worst_bucket
+FROM ft GROUP BY borrower_id
+"""
+INDUSTRY_CONCENTRATION_SQL = FEATURE_CTES + """
+SELECT industry, count(*) AS facilities, sum(outstanding_exposure) AS total_exposure,
+  sum(outstanding_exposure) / sum(sum(outstanding_exposure)) OVER () AS exposure_share,
+  (rank() OVER (ORDER BY sum(outstanding_exposure) DESC))::INTEGER AS exposure_rank
+FROM ft GROUP BY industry
+"""
+TOP_EXPOSURES_SQL = FEATURE_CTES + """
+SELECT (row_number() OVER (ORDER BY outstanding_exposure DESC, facility_id ASC))::INTEGER AS exposure_rank,
+  facility_id, borrower_id, risk_tier, outstanding_exposure, utilization_ratio
+FROM ft ORDER BY outstanding_exposure DESC, facility_id ASC LIMIT 20
+"""
+ROLL_RATE_MATRIX_SQL = FEATURE_CTES + """,
+moves AS (
+  SELECT lag(dpd_bucket) OVER (PARTITION BY facility_id ORDER BY period_end_date) AS from_bucket,
+    dpd_bucket AS to_bucket FROM rolling
+)
+SELECT from_bucket, to_bucket, count(*) AS transitions,
+  count(*) / sum(count(*)) OVER (PARTITION BY from_bucket) AS share
+FROM moves WHERE from_bucket IS NOT NULL GROUP BY from_bucket, to_bucket
+"""
+MONTHLY_PORTFOLIO_TREND_SQL = FEATURE_CTES + """
+SELECT date_trunc('month', period_end_date)::DATE AS period_month, count(DISTINCT facility_id) AS reporting_facilities,
+  sum(outstanding_exposure) AS total_exposure,
+  coalesce(sum(outstanding_exposure) FILTER (WHERE days_past_due > 30), 0) AS delinquent_exposure,
+  CASE WHEN sum(outstanding_exposure) <> 0 THEN
+    coalesce(sum(outstanding_exposure) FILTER (WHERE days_past_due > 30), 0) / sum(outstanding_exposure) END
+    AS delinquent_share
+FROM vp GROUP BY 1
+"""
+FACILITY_HISTORY_STATS_SQL = FEATURE_CTES + """,
+paired AS (
+  SELECT *, period_end_date - lag(period_end_date) OVER (PARTITION BY facility_id ORDER BY period_end_date) AS gap
+  FROM vp
+)
+SELECT facility_id, count(*) AS periods, min(period_end_date) AS first_period, max(period_end_date) AS last_period,
+  max(days_past_due) AS max_dpd, count(*) FILTER (WHERE gap > 45) AS gaps
+FROM paired GROUP BY facility_id
+"""
+PERIOD_GAP_REPORT_SQL = FEATURE_CTES + """,
+paired AS (
+  SELECT facility_id, lag(period_end_date) OVER (PARTITION BY facility_id ORDER BY period_end_date) AS previous_period,
+    period_end_date FROM vp
+)
+SELECT facility_id, previous_period, period_end_date, (period_end_date - previous_period)::INTEGER AS gap_days
+FROM paired WHERE period_end_date - previous_period > 45
+"""
+VINTAGE_CURVE_SQL = FEATURE_CTES + """,
+aged AS (
+  SELECT r.facility_id, year(f.disbursement_date) || '-Q' || quarter(f.disbursement_date) AS cohort,
+    CAST(trunc((year(r.period_end_date) - year(f.disbursement_date)) * 12
+      + month(r.period_end_date) - month(f.disbursement_date)
+      + CASE WHEN r.period_end_date = last_day(r.period_end_date) AND f.disbursement_date = last_day(f.disbursement_date)
+          THEN 0 ELSE (day(r.period_end_date) - day(f.disbursement_date)) / 31.0 END) AS INTEGER) AS months_on_book,
+    max(CASE WHEN r.days_past_due >= 60 THEN 1 ELSE 0 END) OVER (PARTITION BY r.facility_id ORDER BY r.period_end_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS defaulted
+  FROM rolling r JOIN vf f ON r.facility_id = f.facility_id
+)
+SELECT cohort, months_on_book, count(DISTINCT facility_id) AS facilities,
+  count(DISTINCT facility_id) FILTER (WHERE defaulted = 1) AS defaulted,
+  count(DISTINCT facility_id) FILTER (WHERE defaulted = 1) / count(DISTINCT facility_id) AS default_rate
+FROM aged WHERE months_on_book >= 0 GROUP BY cohort, months_on_book
+"""
+STAND_IN_CTES = FEATURE_CTES + """,
+scored AS (SELECT dpd_max_trailing6 / 120.0 AS score, label FROM labelled WHERE is_holdout),
+totals AS (SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n FROM scored),
+per_score AS (
+  SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM scored GROUP BY score
+),
+curve AS (
+  SELECT score, pos, neg,
+    sum(pos) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pos,
+    sum(neg) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_neg
+  FROM per_score
+)"""
+SCORE_CURVE_SQL = STAND_IN_CTES + """
+SELECT score, pos, neg,
+  CASE WHEN p > 0 THEN cum_pos / p ELSE 'NaN'::DOUBLE END AS cum_pos_share,
+  CASE WHEN n > 0 THEN cum_neg / n ELSE 'NaN'::DOUBLE END AS cum_neg_share,
+  abs(CASE WHEN p > 0 THEN cum_pos / p ELSE 'NaN'::DOUBLE END - CASE WHEN n > 0 THEN cum_neg / n ELSE 'NaN'::DOUBLE END)
+    AS gap
+FROM curve, totals
+"""
+KS_STATISTIC_SQL = STAND_IN_CTES + """
+SELECT p AS pos_total, n AS neg_total,
+  CASE WHEN p > 0 AND n > 0 THEN (SELECT max(abs(cum_pos / p - cum_neg / n)) FROM curve) ELSE 'NaN'::DOUBLE END AS ks
+FROM totals
+"""
+AUC_EXACT_SQL = STAND_IN_CTES + """
+SELECT p AS pos_total, n AS neg_total,
+  CASE WHEN p > 0 AND n > 0 THEN (SELECT sum(neg * (cum_pos - pos + pos / 2.0)) FROM curve) / (p * n)
+    ELSE 'NaN'::DOUBLE END AS auc
+FROM totals
+"""
