@@ -133,9 +133,11 @@ class FittedModels:
 def fit_models(rows: DataFrame, classifiers: dict) -> FittedModels:
     """Fit the encoding and each classifier on training rows (``is_holdout`` false) only.
 
-    The encoded training rows are persisted while the classifiers iterate over
-    them, and released afterwards.
+    The model rows are checkpointed once, so fitting and scoring never re-run
+    validation; the encoded training rows are persisted while the classifiers
+    iterate over them, and released afterwards.
     """
+    rows = rows.checkpoint()
     training = rows.filter(~F.col("is_holdout"))
     encoding = fit_encoding(training)
     encoded = encoding.transform(rows)

@@ -37,7 +37,7 @@ def compare_models(fitted: models.FittedModels) -> DataFrame:
         counts = scored.agg(
             F.count_if(~F.col("is_holdout")).alias("train_rows"), F.count_if(F.col("is_holdout")).alias("test_rows")
         )
-        held = scored.filter("is_holdout").select(F.col("risk_score").alias("score"), "label")
+        held = scored.filter("is_holdout").select(F.col("risk_score").alias("score"), "label").checkpoint()
         auc = metrics.auc_exact(held).select("auc")
         ks = metrics.ks_statistic(held).select("ks")
         parts.append(counts.crossJoin(auc).crossJoin(ks).select(F.lit(name).alias("model"), "*"))
