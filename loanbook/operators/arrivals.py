@@ -30,8 +30,6 @@ def late_arrivals(payments: DataFrame, late_after_days: int = 30) -> DataFrame:
     )
 
 
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
 VALUE_COLUMNS = ("scheduled_payment", "actual_payment", "outstanding_exposure", "days_past_due")
 
 
@@ -64,11 +62,13 @@ def restatements(payments: DataFrame) -> DataFrame:
 def as_of_snapshot(payments: DataFrame, as_of: dt.datetime, period_cutoff: dt.date) -> DataFrame:
     """Each facility's latest snapshot as known at ``as_of``: later arrivals and restatements do not show.
 
-    ``as_of`` must carry a time zone; it is compared in epoch microseconds.
+    ``as_of`` must carry a time zone. Both cut-offs are plain comparisons with
+    literals, so they reach the Parquet scan as pushed filters.
     """
-    as_of_micros = (as_of - EPOCH) // dt.timedelta(microseconds=1)
+    if as_of.tzinfo is None:
+        raise ValueError("as_of needs a time zone")
     known = payments.filter(
-        (F.unix_micros("reported_at") <= F.lit(as_of_micros))
+        (F.col("reported_at") <= F.lit(as_of))
         & F.col("facility_id").isNotNull()
         & F.col("period_end_date").isNotNull()
         & (F.col("period_end_date") <= F.lit(period_cutoff))
