@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.measures import holdout_flag
 from loanbook.operators.history import labelled
 from loanbook.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from loanbook.session import durable
 
 SEED = 42
 
@@ -137,7 +138,7 @@ def fit_models(rows: DataFrame, classifiers: dict) -> FittedModels:
     validation; the encoded training rows are persisted while the classifiers
     iterate over them, and released afterwards.
     """
-    rows = rows.checkpoint()
+    rows = durable(rows)
     training = rows.filter(~F.col("is_holdout"))
     encoding = fit_encoding(training)
     encoded = encoding.transform(rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import metrics, models, reports
 from loanbook.plans.features import build_features, validated
+from loanbook.session import durable
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +38,8 @@ def compare_models(fitted: models.FittedModels) -> DataFrame:
         counts = scored.agg(
             F.count_if(~F.col("is_holdout")).alias("train_rows"), F.count_if(F.col("is_holdout")).alias("test_rows")
         )
-        held = scored.filter("is_holdout").select(F.col("risk_score").alias("score"), "label").checkpoint()
+        held = scored.filter("is_holdout").select(F.col("risk_score").alias("score"), "label")
+        held = durable(held)
         auc = metrics.auc_exact(held).select("auc")
         ks = metrics.ks_statistic(held).select("ks")
         parts.append(counts.crossJoin(auc).crossJoin(ks).select(F.lit(name).alias("model"), "*"))

@@ -2,24 +2,43 @@
 
 Intermediate tables, streaming checkpoints and merge progress go under the
 cluster's shared checkpoint folder, which the caller names with
-``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
+``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``). Only a
+local-mode session without one gets a fresh temporary folder; on a cluster a
+missing setting is an error, since a machine-local folder would not survive.
 """
 
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _configured(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The session's checkpoint folder, registered with the SparkContext.
+
+    Where none is configured, ``fallback`` (or a new temporary folder) is used,
+    but only for a local-mode session.
+    """
+    sc = spark.sparkContext
+    existing = _configured(spark)
+    if existing:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(existing)
+        return existing
+    if not sc.master.startswith("local"):
+        raise RuntimeError("no shared checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
+    sc.setCheckpointDir(fallback or tempfile.mkdtemp(prefix="loanbook-checkpoint-"))
+    return sc.getCheckpointDir()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
-        )
-    return root
+    return ensure_checkpoint_dir(spark)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -27,12 +46,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(checkpoint_root(spark), "loanbook", *parts)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` where none is set."""
-    existing = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if existing:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(existing)
-        return existing
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
