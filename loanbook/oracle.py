@@ -7,9 +7,9 @@ own names.
 
 from __future__ import annotations
 
-from loanbook.plans import arrivals, features, validation
+from loanbook.plans import arrivals, features, feeds, validation
 
-MODULES = (validation, features, arrivals)
+MODULES = (validation, features, arrivals, feeds)
 
 
 def reference_sql() -> dict[str, str]:

@@ -134,3 +134,22 @@ def feed_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """The ingest job over the feed lines under ``root``, writing below the shared checkpoint folder."""
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
     return run_feed_ingest(spark, _lines(spark, root), work_path(spark, "feed_ingest", digest))
+
+
+# Reference SQL (DuckDB) over the raw feed_lines view.
+FEED_HEADER_CHECK_SQL = """
+WITH per_file AS (
+  SELECT file_name,
+    max(CASE WHEN line_number = 1 THEN regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '') END) AS header,
+    count(*) FILTER (WHERE line_number > 1 AND regexp_replace(line, '\\r$', '') <> '') AS data_lines
+  FROM feed_lines GROUP BY file_name
+)
+SELECT file_name, nullif(regexp_extract(file_name, '^inbound/([^/]+)/', 1), '') AS layout,
+  coalesce(header = CASE nullif(regexp_extract(file_name, '^inbound/([^/]+)/', 1), '')
+    WHEN 'borrowers' THEN 'borrower_id,industry,risk_tier,annual_revenue,years_in_business,onboarding_date'
+    WHEN 'facilities' THEN 'facility_id,borrower_id,facility_type,credit_limit,interest_rate,disbursement_date,maturity_date,collateral_value'
+    WHEN 'transactions' THEN 'facility_id,period_end_date,scheduled_payment,actual_payment,outstanding_exposure,days_past_due'
+  END, false) AS header_ok,
+  data_lines
+FROM per_file
+"""
