@@ -194,3 +194,37 @@ def run_kpis(rows: DataFrame, validated, comparison: DataFrame) -> DataFrame:
     return facts.crossJoin(quarantined).crossJoin(best).select(
         "facilities", "quarantined_records", "test_size", "high_risk_rate", "mean_utilization", "best_auc"
     )
+
+
+def bucket_exposure_profile(features: DataFrame) -> DataFrame:
+    """Per delinquency bucket, in severity order: facilities, exposure, share of all exposure, mean utilization.
+
+    The five buckets always appear, zero-filled, so the profile lines up across runs.
+    """
+    per = features.groupBy("dpd_bucket").agg(
+        F.count(F.lit(1)).alias("facilities"),
+        F.sum("outstanding_exposure").alias("total_exposure"),
+        F.avg("utilization_ratio").alias("avg_utilization"),
+    )
+    buckets = features.sparkSession.createDataFrame([(i, b) for i, b in enumerate(DPD_BUCKETS)], "severity int, dpd_bucket string")
+    # Five rows at most: the grand total is a window over that small result.
+    grand = F.sum("total_exposure").over(Window.partitionBy())
+    return (
+        buckets.join(per, "dpd_bucket", "left")
+        .select(
+            "severity",
+            "dpd_bucket",
+            F.coalesce("facilities", F.lit(0)).alias("facilities"),
+            F.coalesce("total_exposure", F.lit(0.0)).alias("total_exposure"),
+            "avg_utilization",
+        )
+        .select(
+            "severity",
+            "dpd_bucket",
+            "facilities",
+            "total_exposure",
+            F.when(grand != 0, F.col("total_exposure") / grand).alias("exposure_share"),
+            "avg_utilization",
+        )
+        .orderBy("severity")
+    )

@@ -60,6 +60,11 @@ def utilization_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.utilization_quantiles(build_features(spark, root))
 
 
+def bucket_exposure_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How much outstanding exposure sits in each delinquency bucket."""
+    return reports.bucket_exposure_profile(build_features(spark, root))
+
+
 def roll_rate_matrix(spark: SparkSession, root: str) -> DataFrame:
     return history.roll_rates(rolling_features(spark, root))
 
@@ -185,6 +190,19 @@ SELECT (row_number() OVER (ORDER BY outstanding_exposure DESC, facility_id ASC))
   facility_id, borrower_id, risk_tier, outstanding_exposure, utilization_ratio
 FROM ft ORDER BY outstanding_exposure DESC, facility_id ASC LIMIT 20
 """
+BUCKET_EXPOSURE_PROFILE_SQL = FEATURE_CTES + """,
+buckets AS (SELECT * FROM (VALUES (0, 'Current'), (1, '1-30'), (2, '31-60'), (3, '61-90'), (4, '90+')) b(severity, dpd_bucket)),
+per AS (
+  SELECT dpd_bucket, count(*) AS facilities, sum(outstanding_exposure) AS total_exposure,
+    avg(utilization_ratio) AS avg_utilization
+  FROM ft GROUP BY dpd_bucket
+)
+SELECT b.severity, b.dpd_bucket, coalesce(p.facilities, 0) AS facilities, coalesce(p.total_exposure, 0.0) AS total_exposure,
+  coalesce(p.total_exposure, 0.0) / nullif(sum(coalesce(p.total_exposure, 0.0)) OVER (), 0) AS exposure_share,
+  p.avg_utilization
+FROM buckets b LEFT JOIN per p USING (dpd_bucket)
+ORDER BY b.severity
+"""
 ROLL_RATE_MATRIX_SQL = FEATURE_CTES + """,
 moves AS (
   SELECT lag(dpd_bucket) OVER (PARTITION BY facility_id ORDER BY period_end_date) AS from_bucket,

@@ -85,9 +85,9 @@ def daily_arrivals(current: DataFrame) -> DataFrame:
 
 def period_watermark_updates(stream: DataFrame, delay: str = "35 days") -> DataFrame:
     """Accepted rows per period day, with rows behind the watermark on period time dropped."""
-    timed = stream.filter(F.col("period_end_date").isNotNull()).withColumn(
-        "event_time", F.col("period_end_date").cast("timestamp")
-    )
+    # The period end at 00:00 UTC, whatever the session time zone.
+    midnight = F.timestamp_micros(F.unix_date("period_end_date").cast("long") * F.lit(86_400_000_000))
+    timed = stream.filter(F.col("period_end_date").isNotNull()).withColumn("event_time", midnight)
     return (
         timed.withWatermark("event_time", delay)
         .groupBy("event_time", month_start("period_end_date").alias("period_month"))
