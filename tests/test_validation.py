@@ -13,6 +13,7 @@ D = dt.date
 NAN = float("nan")
 
 
+# Made-up portfolio rows for the tests, one rule broken per row.
 def borrower(bid, revenue=1e6, tier="Prime"):
     return (bid, "Retail", tier, revenue, 5, D(2020, 1, 1))
 
