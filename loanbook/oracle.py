@@ -7,9 +7,10 @@ own names.
 
 from __future__ import annotations
 
-from loanbook.plans import arrivals, features, feeds, validation
+from loanbook.plans import arrivals, features, feeds, merge, portfolio, validation
+from loanbook.streaming import payments
 
-MODULES = (validation, features, arrivals, feeds)
+MODULES = (validation, features, arrivals, feeds, merge, portfolio, payments)
 
 
 def reference_sql() -> dict[str, str]:

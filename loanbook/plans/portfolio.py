@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import dedup, history, models, quality, reports
 from loanbook.plans.scoring import compare_models
+from loanbook.plans.validation import VALIDATION_TALLY_SQL
 from loanbook.schema import BORROWER_SPEC, FACILITY_SPEC, PAYMENT_SPEC
 from loanbook.session import work_path
 from loanbook.sources.sinks import write_csv, write_parquet, write_single_csv
@@ -104,3 +105,7 @@ def portfolio_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole batch over the tables under ``root``, writing below the shared checkpoint folder."""
     out = work_path(spark, "portfolio_batch_job", hashlib.sha1(root.encode()).hexdigest()[:12])
     return run_portfolio_batch(spark, root, out)
+
+
+# Reference SQL (DuckDB): the job returns the validation tally.
+VALIDATE_PORTFOLIO_SQL = VALIDATION_TALLY_SQL

@@ -125,3 +125,46 @@ def streaming_period_watermark(spark: SparkSession, root: str) -> DataFrame:
     log = _log(spark, "period_watermark", root)
     log.run(period_watermark_updates(payment_stream(spark, root, TABLE_GLOB)))
     return period_volumes(log.current(["event_time", "period_month"]))
+
+
+# Reference SQL (DuckDB) over the raw payment_history view: the final results once every row has arrived.
+STREAMING_LATEST_STATE_SQL = """
+WITH keyed AS (SELECT * FROM payment_history WHERE facility_id IS NOT NULL AND period_end_date IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY period_end_date DESC, reported_at DESC,
+    scheduled_payment ASC NULLS LAST, actual_payment ASC NULLS LAST, outstanding_exposure ASC NULLS LAST,
+    days_past_due ASC NULLS LAST, source_file ASC NULLS LAST) AS rn,
+    count(*) OVER (PARTITION BY facility_id) AS rows_seen
+  FROM keyed
+)
+SELECT facility_id, period_end_date, days_past_due,
+  CASE WHEN days_past_due = 0 THEN 'Current' WHEN days_past_due <= 30 THEN '1-30'
+    WHEN days_past_due <= 60 THEN '31-60' WHEN days_past_due <= 90 THEN '61-90' ELSE '90+' END AS dpd_bucket,
+  outstanding_exposure, reported_at, rows_seen
+FROM ranked WHERE rn = 1
+"""
+
+STREAMING_DEFAULT_ENTRIES_SQL = """
+WITH keyed AS (
+  SELECT * FROM payment_history
+  WHERE facility_id IS NOT NULL AND period_end_date IS NOT NULL AND days_past_due IS NOT NULL
+),
+current AS (
+  SELECT facility_id, period_end_date, days_past_due FROM (
+    SELECT *, row_number() OVER (PARTITION BY facility_id, period_end_date
+      ORDER BY reported_at DESC, days_past_due DESC) AS rn FROM keyed
+  ) WHERE rn = 1
+),
+paired AS (
+  SELECT *, lag(days_past_due) OVER (PARTITION BY facility_id ORDER BY period_end_date) AS prior_dpd FROM current
+)
+SELECT facility_id, period_end_date, days_past_due, prior_dpd FROM paired
+WHERE days_past_due >= 90 AND (prior_dpd IS NULL OR prior_dpd < 90)
+"""
+
+STREAMING_DAILY_ARRIVALS_SQL = """
+SELECT date_trunc('day', reported_at) AS window_start, count(*) AS rows, count(DISTINCT facility_id) AS facilities,
+  count(*) FILTER (WHERE floor((epoch_us(reported_at) - epoch_us(period_end_date::TIMESTAMP AT TIME ZONE 'UTC'))
+    / 86400000000.0) > 30) AS late_rows
+FROM payment_history GROUP BY 1
+"""
