@@ -21,7 +21,7 @@ from loanbook.plans.validation import VALIDATION_TALLY_SQL
 from loanbook.schema import BORROWER_SPEC, FACILITY_SPEC, PAYMENT_SPEC
 from loanbook.session import work_path
 from loanbook.sources.sinks import write_csv, write_parquet, write_single_csv
-from loanbook.sources.tables import Portfolio, load_portfolio
+from loanbook.sources.tables import Portfolio, load_portfolio, load_portfolio_csv
 
 
 @dataclass(frozen=True)
@@ -73,12 +73,21 @@ def validate_portfolio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_portfolio_batch(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The whole batch over the Parquet tables under ``root``."""
+    return run_batch(spark, load_portfolio(spark, root), out)
+
+
+def run_portfolio_batch_csv(spark: SparkSession, raw_dir: str, out: str) -> DataFrame:
+    """The whole batch over ``borrowers.csv``, ``facilities.csv`` and ``transactions.csv`` in ``raw_dir``."""
+    return run_batch(spark, load_portfolio_csv(spark, raw_dir), out)
+
+
+def run_batch(spark: SparkSession, p: Portfolio, out: str) -> DataFrame:
     """Load, validate and quarantine, build features, score, compare models and report.
 
     Returns the portfolio summary read from the written scores.
     """
     at = Layout(out)
-    p = load_portfolio(spark, root)
     v, tally = validate_portfolio_to(spark, p, out)
     write_parquet(tally, at("validation_tally"))
 

@@ -6,6 +6,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook import schema as S
 
@@ -58,3 +59,24 @@ def read_csv(spark: SparkSession, path: str, schema, date_format: str = "yyyy-MM
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+CSV_FILES = {"borrowers": "borrowers.csv", "facilities": "facilities.csv", "transactions": "transactions.csv"}
+
+
+def load_portfolio_csv(spark: SparkSession, raw_dir: str, date_format: str = "yyyy-MM-dd") -> Portfolio:
+    """The three headered CSV files of a raw folder as a portfolio.
+
+    ``transactions.csv`` carries the snapshot columns only: each row gets its
+    file path as ``source_file`` and a NULL ``reported_at``, so deduplication
+    falls back to the value order for repeated periods.
+    """
+    borrowers = read_csv(spark, posixpath.join(raw_dir, CSV_FILES["borrowers"]), S.BORROWERS, date_format)
+    facilities = read_csv(spark, posixpath.join(raw_dir, CSV_FILES["facilities"]), S.FACILITIES, date_format)
+    snapshots = read_csv(spark, posixpath.join(raw_dir, CSV_FILES["transactions"]), S.TRANSACTIONS, date_format)
+    payments = snapshots.select(
+        *S.TRANSACTIONS.fieldNames(),
+        F.lit(None).cast("timestamp").alias("reported_at"),
+        F.input_file_name().alias("source_file"),
+    )
+    return Portfolio(borrowers, facilities, payments)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import history, reports
 from loanbook.plans import features, validation
+from loanbook.plans.arrivals import approx_distinct_facilities_monthly
+from loanbook.sources.tables import read_table
 from tests.conftest import data_root
 
 
@@ -73,3 +75,20 @@ def test_quantiles_are_tier_values_near_their_rank(built):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks), (r.risk_tier, q)
+
+
+def test_approx_distinct_within_bound(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    ph = read_table(spark, root, "payment_history").filter(F.col("period_end_date").isNotNull())
+    exact = {
+        r[0]: (r[1], r[2])
+        for r in ph.groupBy(F.trunc("period_end_date", "month"))
+        .agg(F.count(F.lit(1)), F.count_distinct("facility_id"))
+        .collect()
+    }
+    got = approx_distinct_facilities_monthly(spark, root).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        rows, distinct = exact[r.period_month]
+        assert r.rows == rows
+        assert abs(r.approx_facilities - distinct) <= (1 if distinct < 20 else 0.05 * distinct)

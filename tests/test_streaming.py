@@ -99,3 +99,29 @@ def test_incremental_merge_equals_batch_dedup(spark, scratch):
     os.link(os.path.join(folder, "000.parquet"), os.path.join(folder, "900.parquet"))
     replayed = run_incremental_merge(spark, payment_stream(spark, folder, "*.parquet"), path)
     assert_same_rows(replayed.collect(), expected.select(*got.columns).collect(), "replay")
+
+
+def test_default_entries_match_batch_over_several_batches(spark, scratch):
+    ph, folder = staged(spark, scratch, parts=5)
+    log = ChangeLog(spark, os.path.join(scratch, "entries"))
+    log.run(S.current_version_updates(payment_stream(spark, folder, "*.parquet")))
+    got = S.default_entries(log.current(["facility_id", "period_end_date"])).collect()
+    keyed = ph.filter(
+        F.col("facility_id").isNotNull() & F.col("period_end_date").isNotNull() & F.col("days_past_due").isNotNull()
+    )
+    rows = sorted(
+        (r.facility_id, r.period_end_date, r.reported_at, r.days_past_due)
+        for r in keyed.select("facility_id", "period_end_date", "reported_at", "days_past_due").collect()
+    )
+    current = {}
+    for fid, period, at, dpd in rows:
+        best = current.get((fid, period))
+        if best is None or (at, dpd) > best:
+            current[(fid, period)] = (at, dpd)
+    want, prior = [], {}
+    for (fid, period), (_, dpd) in sorted(current.items()):
+        before = prior.get(fid)
+        if dpd >= 90 and (before is None or before < 90):
+            want.append((fid, period, dpd, before))
+        prior[fid] = dpd
+    assert sorted(tuple(r) for r in got) == sorted(want)
