@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from loanbook.operators import metrics, models
@@ -69,3 +70,12 @@ def test_split_ignores_partitioning(spark, fitted):
     a = {r.facility_id for r in rows.filter("is_holdout").select("facility_id").collect()}
     b = {r.facility_id for r in rows.repartition(3).filter("is_holdout").select("facility_id").collect()}
     assert a == b and 0.15 < len(a) / rows.count() < 0.35
+
+
+def test_exact_auc_agrees_with_unbinned_evaluator(spark, fitted):
+    _, fit = fitted
+    scored = fit.scores("random_forest").filter("is_holdout")
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", numBins=0)
+    theirs = evaluator.evaluate(scored.withColumn("label", F.col("label").cast("double")))
+    ours = metrics.auc_exact(scored.select(F.col("risk_score").alias("score"), "label")).first().auc
+    assert ours == pytest.approx(theirs, abs=1e-9)
