@@ -191,3 +191,40 @@ def monthly_trend(valid_payments: DataFrame, delinquent_dpd: int = 30) -> DataFr
         "delinquent_share",
         F.when(F.col("total_exposure") != 0, F.col("delinquent_exposure") / F.col("total_exposure")),
     )
+
+
+def forward_default(rolling: DataFrame, horizon: int = 12, threshold: int = 90) -> DataFrame:
+    """Forward-looking default flag per valid period: does DPD reach ``threshold`` within the next ``horizon`` rows?
+
+    1 when one of the next ``horizon`` periods reaches the threshold; 0 when none
+    does and all ``horizon`` later periods are observed; NULL when fewer later
+    periods exist and none defaulted (the outcome is not yet known).
+    """
+    ahead = facility_window().rowsBetween(1, horizon)
+    worst = F.max("days_past_due").over(ahead)
+    later = F.count(F.lit(1)).over(ahead)
+    flag = F.when(worst >= threshold, 1).when(later >= horizon, 0)
+    return rolling.select(
+        "facility_id",
+        "period_end_date",
+        "days_past_due",
+        later.alias("later_periods"),
+        flag.cast("int").alias("default_within_horizon"),
+    )
+
+
+def month_snapshots(valid_payments: DataFrame) -> DataFrame:
+    """Each facility's last valid snapshot in every calendar month it reported."""
+    order = F.struct("period_end_date", "outstanding_exposure", "days_past_due")
+    per_month = valid_payments.groupBy("facility_id", month_start("period_end_date").alias("period_month")).agg(
+        F.max(order).alias("_last"), F.count(F.lit(1)).alias("snapshots")
+    )
+    return per_month.select(
+        "facility_id",
+        "period_month",
+        F.col("_last.period_end_date").alias("period_end_date"),
+        F.col("_last.outstanding_exposure").alias("outstanding_exposure"),
+        F.col("_last.days_past_due").alias("days_past_due"),
+        dpd_bucket(F.col("_last.days_past_due")).alias("dpd_bucket"),
+        "snapshots",
+    )

@@ -60,6 +60,16 @@ def utilization_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.utilization_quantiles(build_features(spark, root))
 
 
+def forward_default_label(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid period: whether the facility reaches 90+ DPD within the next 12 valid periods (NULL if unknown)."""
+    return history.forward_default(rolling_features(spark, root), 12, 90)
+
+
+def facility_month_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each facility's last valid snapshot per calendar month."""
+    return history.month_snapshots(validated(spark, root)[1].valid_payments)
+
+
 def bucket_exposure_profile(spark: SparkSession, root: str) -> DataFrame:
     """How much outstanding exposure sits in each delinquency bucket."""
     return reports.bucket_exposure_profile(build_features(spark, root))
@@ -203,6 +213,31 @@ SELECT b.severity, b.dpd_bucket, coalesce(p.facilities, 0) AS facilities, coales
 FROM buckets b LEFT JOIN per p USING (dpd_bucket)
 ORDER BY b.severity
 """
+FORWARD_DEFAULT_LABEL_SQL = FEATURE_CTES + """,
+ahead AS (
+  SELECT facility_id, period_end_date, days_past_due,
+    max(days_past_due) OVER (w ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS worst,
+    count(*) OVER (w ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS later_periods
+  FROM rolling WINDOW w AS (PARTITION BY facility_id ORDER BY period_end_date)
+)
+SELECT facility_id, period_end_date, days_past_due, later_periods,
+  CASE WHEN worst >= 90 THEN 1 WHEN later_periods >= 12 THEN 0 END AS default_within_horizon
+FROM ahead
+"""
+FACILITY_MONTH_SNAPSHOT_SQL = FEATURE_CTES + """,
+ranked AS (
+  SELECT *, date_trunc('month', period_end_date)::DATE AS period_month,
+    row_number() OVER (PARTITION BY facility_id, date_trunc('month', period_end_date)
+      ORDER BY period_end_date DESC) AS rn,
+    count(*) OVER (PARTITION BY facility_id, date_trunc('month', period_end_date)) AS snapshots
+  FROM vp
+)
+SELECT facility_id, period_month, period_end_date, outstanding_exposure, days_past_due,
+  CASE WHEN days_past_due = 0 THEN 'Current' WHEN days_past_due <= 30 THEN '1-30'
+    WHEN days_past_due <= 60 THEN '31-60' WHEN days_past_due <= 90 THEN '61-90' ELSE '90+' END AS dpd_bucket,
+  snapshots
+FROM ranked WHERE rn = 1
+"""
 ROLL_RATE_MATRIX_SQL = FEATURE_CTES + """,
 moves AS (
   SELECT lag(dpd_bucket) OVER (PARTITION BY facility_id ORDER BY period_end_date) AS from_bucket,
