@@ -228,3 +228,31 @@ def month_snapshots(valid_payments: DataFrame) -> DataFrame:
         dpd_bucket(F.col("_last.days_past_due")).alias("dpd_bucket"),
         "snapshots",
     )
+
+
+MISSING = "Missing"
+
+
+def month_roll_rates(month_snapshots: DataFrame) -> DataFrame:
+    """Bucket transitions between consecutive calendar months of each facility's reporting span.
+
+    Every month from a facility's first to its last reported month is a state:
+    its bucket, or 'Missing' when no valid snapshot fell in it. A facility's
+    span lies inside the fixed calendar range of the data, so the months it
+    expands to are bounded per facility.
+    """
+    span = month_snapshots.groupBy("facility_id").agg(
+        F.min("period_month").alias("_first"), F.max("period_month").alias("_last")
+    )
+    months = span.select(
+        "facility_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("period_month")
+    )
+    states = months.join(month_snapshots.select("facility_id", "period_month", "dpd_bucket"), ["facility_id", "period_month"], "left")
+    w = Window.partitionBy("facility_id").orderBy("period_month")
+    state = F.coalesce(F.col("dpd_bucket"), F.lit(MISSING))
+    moves = states.select(F.lag(state).over(w).alias("from_state"), state.alias("to_state"))
+    counts = moves.filter(F.col("from_state").isNotNull()).groupBy("from_state", "to_state").agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+    # At most 36 state pairs remain, so this window is small whatever the input.
+    return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_state")))

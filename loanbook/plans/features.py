@@ -70,6 +70,11 @@ def facility_month_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return history.month_snapshots(validated(spark, root)[1].valid_payments)
 
 
+def month_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Bucket transitions between consecutive calendar months, a month without a snapshot being 'Missing'."""
+    return history.month_roll_rates(facility_month_snapshot(spark, root))
+
+
 def bucket_exposure_profile(spark: SparkSession, root: str) -> DataFrame:
     """How much outstanding exposure sits in each delinquency bucket."""
     return reports.bucket_exposure_profile(build_features(spark, root))
@@ -238,6 +243,32 @@ SELECT facility_id, period_month, period_end_date, outstanding_exposure, days_pa
   snapshots
 FROM ranked WHERE rn = 1
 """
+MONTH_ROLL_RATES_SQL = FEATURE_CTES + """,
+ms AS (
+  SELECT facility_id, period_month, dpd_bucket FROM (
+    SELECT facility_id, date_trunc('month', period_end_date)::DATE AS period_month,
+      CASE WHEN days_past_due = 0 THEN 'Current' WHEN days_past_due <= 30 THEN '1-30'
+        WHEN days_past_due <= 60 THEN '31-60' WHEN days_past_due <= 90 THEN '61-90' ELSE '90+' END AS dpd_bucket,
+      row_number() OVER (PARTITION BY facility_id, date_trunc('month', period_end_date)
+        ORDER BY period_end_date DESC) AS rn
+    FROM vp
+  ) WHERE rn = 1
+),
+span AS (SELECT facility_id, min(period_month) AS first_month, max(period_month) AS last_month FROM ms GROUP BY 1),
+months AS (
+  SELECT facility_id, unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS period_month
+  FROM span
+),
+states AS (
+  SELECT m.facility_id, m.period_month, coalesce(ms.dpd_bucket, 'Missing') AS state
+  FROM months m LEFT JOIN ms ON m.facility_id = ms.facility_id AND m.period_month = ms.period_month
+),
+moves AS (
+  SELECT lag(state) OVER (PARTITION BY facility_id ORDER BY period_month) AS from_state, state AS to_state FROM states
+)
+SELECT from_state, to_state, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_state) AS share
+FROM moves WHERE from_state IS NOT NULL GROUP BY from_state, to_state
+"""
 ROLL_RATE_MATRIX_SQL = FEATURE_CTES + """,
 moves AS (
   SELECT lag(dpd_bucket) OVER (PARTITION BY facility_id ORDER BY period_end_date) AS from_bucket,
