@@ -115,3 +115,42 @@ def parse_errors(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     headers = header_check(lines) if headers is None else headers
     parts = [parse_problems(accepted_lines(lines, headers, name), s) for name, s in LAYOUTS.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Stored table and key of each feed layout.
+STORED = {
+    "borrowers": ("borrowers", ("borrower_id",)),
+    "facilities": ("facilities", ("facility_id",)),
+    "transactions": ("payment_history", ("facility_id", "period_end_date")),
+}
+
+
+def reconcile(layout: str, typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Typed feed rows of one layout against the stored table, per key.
+
+    Feed rows with a NULL key part are left out. A row is ``identical`` when
+    some stored row of its key holds the same values in every feed column
+    (NULL equal to NULL), ``conflicting`` when the key is stored but no stored
+    row matches, and ``missing`` when the key is not stored at all. Both sides
+    are reduced to distinct rows first, so repeated rows and resent snapshots
+    collapse before the joins.
+    """
+    _, keys = STORED[layout]
+    cols = LAYOUTS[layout].fieldNames()
+    feed = typed
+    for k in keys:
+        feed = feed.filter(F.col(k).isNotNull())
+    rows = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    stored_rows = stored.select(*cols).distinct().withColumn("_same", F.lit(True))
+    stored_keys = stored.select(*keys).distinct().withColumn("_known", F.lit(True))
+    same = [rows[c].eqNullSafe(stored_rows[c]) for c in cols]
+    marked = rows.join(stored_rows, same, "left").select(*[rows[c] for c in cols], "_n", "_same")
+    marked = marked.join(stored_keys, list(keys), "left")
+    return marked.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("feed_rows"),
+        F.coalesce(F.sum(F.when(F.col("_same"), F.col("_n"))), F.lit(0)).cast("long").alias("identical_rows"),
+        F.coalesce(F.sum(F.when(F.col("_known") & F.col("_same").isNull(), F.col("_n"))), F.lit(0))
+        .cast("long")
+        .alias("conflicting_rows"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("missing_rows"),
+    ).select(F.lit(layout).alias("layout"), "*")

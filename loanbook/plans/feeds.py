@@ -39,6 +39,16 @@ def feed_parse_errors(spark: SparkSession, root: str) -> DataFrame:
     return feeds.parse_errors(_lines(spark, root))
 
 
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Typed feed rows of accepted files compared per key with the stored tables under ``root``."""
+    lines = _lines(spark, root)
+    parts = [
+        feeds.reconcile(layout, rows, read_table(spark, root, feeds.STORED[layout][0]))
+        for layout, rows in feeds.scans(lines).items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 class FeedStore:
     """Output folder of the feed ingest job.
 

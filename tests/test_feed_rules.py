@@ -8,6 +8,7 @@ import re
 import pytest
 
 from loanbook.operators import feeds
+from loanbook.plans.feeds import feed_reconciliation
 from loanbook.sources.tables import read_table
 from tests.conftest import data_root
 from tests.test_feeds import split_reference
@@ -90,3 +91,36 @@ def test_scans_and_problems_follow_the_rules(spark, dataset):
             assert all(same(a, b) for a, b in zip(got[k], values)), (layout, k, got[k], values)
     got_problems = {tuple(r) for r in feeds.parse_errors(df).collect()}
     assert got_problems == want_problems
+
+
+def norm(row):
+    return tuple("NaN" if isinstance(v, float) and v != v else v for v in row)
+
+
+def test_reconciliation_against_plain_python(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    df = read_table(spark, root, "feed_lines")
+    typed, _ = expected([(r.file_name, r.line_number, r.line) for r in df.collect()])
+    got = {r.layout: r for r in feed_reconciliation(spark, root).collect()}
+    for layout, (table, keys) in feeds.STORED.items():
+        cols = feeds.LAYOUTS[layout].fieldNames()
+        stored = read_table(spark, root, table).select(*cols).collect()
+        stored_rows = {norm(r) for r in stored}
+        index = [cols.index(k) for k in keys]
+        stored_keys = {tuple(r[i] for i in index) for r in stored}
+        counts = {"feed": 0, "same": 0, "conflict": 0, "missing": 0}
+        for values in typed.get(layout, {}).values():
+            key = tuple(values[i] for i in index)
+            if any(k is None for k in key):
+                continue
+            counts["feed"] += 1
+            if norm(values) in stored_rows:
+                counts["same"] += 1
+            elif key in stored_keys:
+                counts["conflict"] += 1
+            else:
+                counts["missing"] += 1
+        row = got[layout]
+        assert (row.feed_rows, row.identical_rows, row.conflicting_rows, row.missing_rows) == (
+            counts["feed"], counts["same"], counts["conflict"], counts["missing"]
+        ), layout
