@@ -52,14 +52,11 @@ def category_index(training: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFram
         # One row per distinct category value of one column reaches this window.
         order = Window.orderBy(F.col("training_rows").desc(), F.col("category").asc())
         ranked = seen.select("category", (F.row_number().over(order) - 1).cast("int").alias("category_index"), "training_rows")
-        extra = (
-            seen.agg(F.count(F.lit(1)).cast("int").alias("category_index"))
-            .crossJoin(
-                counts.filter(F.col("category").isNull()).agg(
-                    F.coalesce(F.sum("training_rows"), F.lit(0)).cast("long").alias("training_rows")
-                )
-            )
-            .select(F.lit(None).cast("string").alias("category"), "category_index", "training_rows")
+        unseen_rows = (
+            counts.filter(F.col("category").isNull()).agg(F.coalesce(F.sum("training_rows"), F.lit(0)).cast("long")).scalar()
+        )
+        extra = seen.agg(F.count(F.lit(1)).cast("int").alias("category_index")).select(
+            F.lit(None).cast("string").alias("category"), "category_index", unseen_rows.alias("training_rows")
         )
         parts.append(ranked.unionByName(extra).select(F.lit(c).alias("column_name"), "*"))
     out = parts[0]

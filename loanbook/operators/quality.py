@@ -125,13 +125,13 @@ def validate(p: Portfolio) -> Validated:
 
 def tally(name: str, raw: DataFrame, annotated: DataFrame) -> DataFrame:
     """Input, duplicate, valid and quarantined row counts of one table; duplicates = input - survivors."""
-    inputs = raw.agg(F.count(F.lit(1)).alias("input_rows"))
+    inputs = raw.agg(F.count(F.lit(1))).scalar()
     split = annotated.agg(
         F.count_if(F.size("reject_reasons") == 0).alias("valid_rows"),
         F.count_if(F.size("reject_reasons") > 0).alias("quarantined_rows"),
     )
-    return inputs.crossJoin(split).select(
-        F.lit(name).alias("table_name"),
+    return split.select(F.lit(name).alias("table_name"), inputs.alias("input_rows"), "*").select(
+        "table_name",
         "input_rows",
         (F.col("input_rows") - F.col("valid_rows") - F.col("quarantined_rows")).alias("duplicate_rows"),
         "valid_rows",
@@ -198,15 +198,15 @@ def ingest_profile(p: Portfolio) -> DataFrame:
 
 def top_values(name: str, df: DataFrame, column: str, k: int = 10) -> DataFrame:
     """The k most frequent non-NULL values of a column, ties by value, with their share of all rows."""
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
     top = counts.orderBy(F.col("row_count").desc(), F.col(column).asc()).limit(k)
-    return top.crossJoin(total).select(
+    return top.select(
         F.lit(name).alias("table_name"),
         F.lit(column).alias("column_name"),
         F.col(column).alias("value"),
         "row_count",
-        (F.col("row_count") / F.col("_total")).alias("row_share"),
+        (F.col("row_count") / total).alias("row_share"),
     )
 
 

@@ -154,9 +154,10 @@ def bucket_forecast(features: DataFrame, roll_rates: DataFrame, steps: int = 12)
     )
     cells = (
         roll_rates.select(index(F.col("from_bucket")).alias("i"), index(F.col("to_bucket")).alias("j"), "share")
-        .agg(F.map_from_entries(F.collect_list(F.struct((F.col("i") * n + F.col("j")).alias("ij"), "share"))).alias("cells"))
+        .agg(F.map_from_entries(F.collect_list(F.struct((F.col("i") * n + F.col("j")).alias("ij"), "share"))))
+        .scalar()
     )
-    packed = counts.crossJoin(cells)
+    packed = counts.select("counts", cells.alias("cells"))
     start = "transform(sequence(0, {m}), i -> coalesce(counts[i], 0D))".format(m=n - 1)
     outgoing = "exists(sequence(0, {m}), j -> cells[i * {n} + j] IS NOT NULL)".format(m=n - 1, n=n)
     share = "CASE WHEN {out} THEN coalesce(cells[i * {n} + j], 0D) WHEN i = j THEN 1D ELSE 0D END".format(
@@ -189,10 +190,15 @@ def run_kpis(rows: DataFrame, validated, comparison: DataFrame) -> DataFrame:
     for annotated in (validated.borrowers, validated.facilities, validated.payments):
         part = annotated.agg(F.count_if(F.size("reject_reasons") > 0).alias("_q"))
         quarantined = part if quarantined is None else quarantined.unionByName(part)
-    quarantined = quarantined.agg(F.sum("_q").cast("long").alias("quarantined_records"))
-    best = comparison.agg(F.max(F.when(~F.isnan("auc"), F.col("auc"))).alias("best_auc"))
-    return facts.crossJoin(quarantined).crossJoin(best).select(
-        "facilities", "quarantined_records", "test_size", "high_risk_rate", "mean_utilization", "best_auc"
+    quarantined = quarantined.agg(F.sum("_q").cast("long")).scalar()
+    best = comparison.agg(F.max(F.when(~F.isnan("auc"), F.col("auc")))).scalar()
+    return facts.select(
+        "facilities",
+        quarantined.alias("quarantined_records"),
+        "test_size",
+        "high_risk_rate",
+        "mean_utilization",
+        best.alias("best_auc"),
     )
 
 

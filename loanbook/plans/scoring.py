@@ -40,9 +40,11 @@ def compare_models(fitted: models.FittedModels) -> DataFrame:
         )
         held = scored.filter("is_holdout").select(F.col("risk_score").alias("score"), "label")
         held = durable(held)
-        auc = metrics.auc_exact(held).select("auc")
-        ks = metrics.ks_statistic(held).select("ks")
-        parts.append(counts.crossJoin(auc).crossJoin(ks).select(F.lit(name).alias("model"), "*"))
+        auc = metrics.auc_exact(held).select("auc").scalar()
+        ks = metrics.ks_statistic(held).select("ks").scalar()
+        parts.append(
+            counts.select(F.lit(name).alias("model"), "train_rows", "test_rows", auc.alias("auc"), ks.alias("ks"))
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
