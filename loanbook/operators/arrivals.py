@@ -79,8 +79,7 @@ def as_of_snapshot(payments: DataFrame, as_of: dt.datetime, period_cutoff: dt.da
 def latest_known(known: DataFrame) -> DataFrame:
     """Per facility, its greatest period and that period's latest-reported row (ties as in dedup)."""
     order = (("period_end_date", True),) + PAYMENT_SPEC.order
-    best = F.min(F.struct(dedup.sort_key(known.schema, order).alias("k"), F.struct(*known.columns).alias("row")))
-    picked = known.groupBy("facility_id").agg(best.alias("_b")).select("_b.row.*")
+    picked = dedup.first_rows(known, ["facility_id"], order)
     return picked.select(
         "facility_id",
         "period_end_date",

@@ -38,11 +38,35 @@ def sort_key(schema: StructType, order) -> Column:
     return F.struct(*fields)
 
 
+def first_rows(df: DataFrame, keys, order, columns=None) -> DataFrame:
+    """Per key group, the first row in ``order`` (NULLs last), with ``columns`` (default: all) unchanged.
+
+    The aggregated struct carries each ordering column once: ascending sort
+    fields are the values themselves, so only descending columns and columns
+    outside the order travel as extra payload.
+    """
+    columns = list(columns or df.columns)
+    ascending = {c for c, desc in order if not desc}
+    payload = [c for c in columns if c not in keys and c not in ascending]
+    fields = [sort_key(df.schema, order).alias("k")]
+    if payload:
+        fields.append(F.struct(*payload).alias("p"))
+    best = F.min(F.struct(*fields)).alias("_best")
+    position = {c: i for i, (c, _) in enumerate(order)}
+
+    def value(c):
+        if c in keys:
+            return F.col(c)
+        if c in ascending:
+            return F.col(f"_best.k.v{position[c]}")
+        return F.col(f"_best.p.{c}")
+
+    return df.groupBy(*keys).agg(best).select(*[value(c).alias(c) for c in columns])
+
+
 def survivors(df: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key group: the first row in the spec's order, all columns unchanged."""
-    cols = spec.columns
-    best = F.min(F.struct(sort_key(df.schema, spec.order).alias("k"), F.struct(*cols).alias("row")))
-    return df.groupBy(*spec.keys).agg(best.alias("_best")).select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])
+    return first_rows(df, spec.keys, spec.order, spec.columns)
 
 
 def duplicates(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -55,10 +79,8 @@ def duplicates(df: DataFrame, spec: TableSpec) -> DataFrame:
     """
     cols = spec.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    best = (
-        counted.groupBy(*spec.keys)
-        .agg(F.min(F.struct(sort_key(df.schema, spec.order).alias("k"), F.struct(*cols).alias("row"))).alias("_best"))
-        .select(*[F.col(k).alias(f"_key_{k}") for k in spec.keys], F.col("_best.row").alias("_survivor"))
+    best = first_rows(counted, spec.keys, spec.order, cols).select(
+        *[F.col(k).alias(f"_key_{k}") for k in spec.keys], F.struct(*cols).alias("_survivor")
     )
     cond = [counted[k].eqNullSafe(best[f"_key_{k}"]) for k in spec.keys]
     joined = counted.join(best, cond, "inner")
