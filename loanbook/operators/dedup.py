@@ -38,20 +38,19 @@ def sort_key(schema: StructType, order) -> Column:
     return F.struct(*fields)
 
 
-def first_rows(df: DataFrame, keys, order, columns=None) -> DataFrame:
-    """Per key group, the first row in ``order`` (NULLs last), with ``columns`` (default: all) unchanged.
+def first_row(schema: StructType, keys, order, columns):
+    """An aggregate picking each group's first row in ``order`` (NULLs last), and the columns that unpack it.
 
     The aggregated struct carries each ordering column once: ascending sort
     fields are the values themselves, so only descending columns and columns
-    outside the order travel as extra payload.
+    outside the order travel as extra payload. Use the aggregate under the
+    name ``_best`` and select the returned columns afterwards.
     """
-    columns = list(columns or df.columns)
     ascending = {c for c, desc in order if not desc}
     payload = [c for c in columns if c not in keys and c not in ascending]
-    fields = [sort_key(df.schema, order).alias("k")]
+    fields = [sort_key(schema, order).alias("k")]
     if payload:
         fields.append(F.struct(*payload).alias("p"))
-    best = F.min(F.struct(*fields)).alias("_best")
     position = {c: i for i, (c, _) in enumerate(order)}
 
     def value(c):
@@ -61,7 +60,13 @@ def first_rows(df: DataFrame, keys, order, columns=None) -> DataFrame:
             return F.col(f"_best.k.v{position[c]}")
         return F.col(f"_best.p.{c}")
 
-    return df.groupBy(*keys).agg(best).select(*[value(c).alias(c) for c in columns])
+    return F.min(F.struct(*fields)).alias("_best"), [value(c).alias(c) for c in columns]
+
+
+def first_rows(df: DataFrame, keys, order, columns=None) -> DataFrame:
+    """Per key group, the first row in ``order`` (NULLs last), with ``columns`` (default: all) unchanged."""
+    best, unpack = first_row(df.schema, keys, order, list(columns or df.columns))
+    return df.groupBy(*keys).agg(best).select(*unpack)
 
 
 def survivors(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.measures import delay_days, dpd_bucket, month_start
-from loanbook.operators.dedup import sort_key
+from loanbook.operators.dedup import first_row
 from loanbook.schema import PAYMENT_HISTORY, PAYMENT_SPEC
 from loanbook.session import work_path
 from loanbook.sources.streams import ChangeLog, payment_stream
@@ -22,23 +22,26 @@ from loanbook.sources.streams import ChangeLog, payment_stream
 TABLE_GLOB = "payment_history.parquet"
 
 
+# A facility's newest period wins, then the latest arrival, then the value order of deduplication.
+LATEST_ORDER = (("period_end_date", True),) + PAYMENT_SPEC.order
+LATEST_COLUMNS = ["facility_id", "period_end_date", "days_past_due", "outstanding_exposure", "reported_at"]
+
+
 def latest_state_updates(stream: DataFrame) -> DataFrame:
     """Per facility: its newest period's latest-reported row, and all rows seen."""
     keyed = stream.filter(F.col("facility_id").isNotNull() & F.col("period_end_date").isNotNull())
-    order = (("period_end_date", True),) + PAYMENT_SPEC.order
-    best = F.min(F.struct(sort_key(PAYMENT_HISTORY, order).alias("k"), F.struct(*PAYMENT_HISTORY.fieldNames()).alias("row")))
-    return keyed.groupBy("facility_id").agg(best.alias("best"), F.count(F.lit(1)).alias("rows_seen"))
+    best, unpack = first_row(PAYMENT_HISTORY, ["facility_id"], LATEST_ORDER, LATEST_COLUMNS)
+    return keyed.groupBy("facility_id").agg(best, F.count(F.lit(1)).alias("rows_seen")).select(*unpack, "rows_seen")
 
 
 def latest_state(current: DataFrame) -> DataFrame:
-    row = F.col("best.row")
     return current.select(
         "facility_id",
-        row["period_end_date"].alias("period_end_date"),
-        row["days_past_due"].alias("days_past_due"),
-        dpd_bucket(row["days_past_due"]).alias("dpd_bucket"),
-        row["outstanding_exposure"].alias("outstanding_exposure"),
-        row["reported_at"].alias("reported_at"),
+        "period_end_date",
+        "days_past_due",
+        dpd_bucket("days_past_due").alias("dpd_bucket"),
+        "outstanding_exposure",
+        "reported_at",
         "rows_seen",
     )
 
