@@ -14,18 +14,22 @@ AS_OF_PERIOD = dt.date(2024, 6, 30)
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per period month: snapshots received, those more than 30 days late, their share and the worst delay."""
     return arrivals.late_arrivals(read_table(spark, root, "payment_history"), 30)
 
 
 def restatement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Facility periods reported with two or more distinct value versions, with arrival span and DPD range."""
     return arrivals.restatements(read_table(spark, root, "payment_history"))
 
 
 def as_of_portfolio_snapshot(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, period_cutoff: dt.date = AS_OF_PERIOD) -> DataFrame:
+    """Each facility's latest snapshot as it was known at the cut-off, ignoring later arrivals."""
     return arrivals.as_of_snapshot(read_table(spark, root, "payment_history"), as_of, period_cutoff)
 
 
 def approx_distinct_facilities_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per period month: snapshot rows and a HyperLogLog estimate of distinct reporting facilities."""
     return arrivals.distinct_facilities_monthly(read_table(spark, root, "payment_history"))
 
 

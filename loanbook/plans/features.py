@@ -11,27 +11,33 @@ from loanbook.plans.validation import VALIDATION_CTES, validated
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid snapshot with its bucket, payment ratio and trailing DPD and payment features."""
     return history.rolling_features(validated(spark, root)[1].valid_payments)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each facility's last valid period with trailing features computed over its whole history."""
     return history.latest_snapshot(validated(spark, root)[1].valid_payments)
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
+    """The facility feature table over the raw tables under ``root``."""
     _, v = validated(spark, root)
     return history.feature_table(history.latest_snapshot(v.valid_payments), v.valid_facilities, v.valid_borrowers)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per facility: latest snapshot, facility and borrower columns, vintage and utilization."""
     return build_features(spark, root)
 
 
 def proxy_label(spark: SparkSession, root: str) -> DataFrame:
+    """The proxy high-risk label of each facility: DPD of 60 or more, or rolled worse over three periods."""
     return history.labelled(build_features(spark, root)).select("facility_id", "label")
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each facility's reproducible hold-out flag from a hash of its id."""
     return with_holdout(build_features(spark, root)).select("facility_id", "is_holdout")
 
 
@@ -41,22 +47,27 @@ def delinquency_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tier_bucket_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Facilities per risk tier across the five delinquency buckets in severity order."""
     return reports.tier_bucket_matrix(build_features(spark, root))
 
 
 def borrower_exposure_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Facilities, limits, exposure, utilization and worst delinquency per borrower."""
     return reports.borrower_rollup(build_features(spark, root))
 
 
 def industry_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure per industry with its share of the portfolio and a rank."""
     return reports.industry_concentration(build_features(spark, root))
 
 
 def top_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty largest facility exposures, ties by facility id."""
     return reports.top_exposures(build_features(spark, root), 20)
 
 
 def utilization_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of utilization per risk tier."""
     return reports.utilization_quantiles(build_features(spark, root))
 
 
@@ -81,27 +92,33 @@ def bucket_exposure_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roll_rate_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Transitions between delinquency buckets from one valid period to the next, with shares."""
     return history.roll_rates(rolling_features(spark, root))
 
 
 def bucket_roll_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The bucket mix twelve periods ahead from repeated application of the roll rates."""
     return reports.bucket_forecast(build_features(spark, root), roll_rate_matrix(spark, root), 12)
 
 
 def vintage_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative share of facilities that reached 60+ DPD by disbursement quarter and months on book."""
     _, v = validated(spark, root)
     return history.vintage_curve(history.rolling_features(v.valid_payments), v.valid_facilities)
 
 
 def monthly_portfolio_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Reporting facilities, exposure and delinquent share per calendar month."""
     return history.monthly_trend(validated(spark, root)[1].valid_payments)
 
 
 def facility_history_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility: valid periods, first and last period, worst DPD and calendar gaps."""
     return history.history_stats(validated(spark, root)[1].valid_payments)
 
 
 def period_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every gap of more than 45 days between consecutive valid periods of a facility."""
     return history.period_gaps(validated(spark, root)[1].valid_payments)
 
 
@@ -112,18 +129,22 @@ def stand_in_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative class shares by descending stand-in score, one row per distinct score."""
     return metrics.score_curve(stand_in_scores(spark, root))
 
 
 def ks_statistic(spark: SparkSession, root: str) -> DataFrame:
+    """Class totals and the Kolmogorov-Smirnov gap of held-out stand-in scores."""
     return metrics.ks_statistic(stand_in_scores(spark, root))
 
 
 def auc_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Class totals and the exact AUC of held-out stand-in scores, ties counted half."""
     return metrics.auc_exact(stand_in_scores(spark, root))
 
 
 def auc_binned(spark: SparkSession, root: str) -> DataFrame:
+    """AUC of held-out stand-in scores from a ROC curve of at most 1,000 points."""
     return metrics.auc_binned(stand_in_scores(spark, root))
 
 

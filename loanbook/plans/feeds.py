@@ -16,26 +16,32 @@ from loanbook.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed lines under ``root``."""
     return read_table(spark, root, "feed_lines")
 
 
 def feed_header_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed file's layout, whether its header is exact, and its count of data lines."""
     return feeds.header_check(_lines(spark, root)).select("file_name", "layout", "header_ok", "data_lines")
 
 
 def csv_scan_borrowers(spark: SparkSession, root: str) -> DataFrame:
+    """Typed borrower rows from accepted borrower feed files."""
     return feeds.scans(_lines(spark, root))["borrowers"]
 
 
 def csv_scan_facilities(spark: SparkSession, root: str) -> DataFrame:
+    """Typed facility rows from accepted facility feed files."""
     return feeds.scans(_lines(spark, root))["facilities"]
 
 
 def csv_scan_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Typed snapshot rows from accepted transaction feed files."""
     return feeds.scans(_lines(spark, root))["transactions"]
 
 
 def feed_parse_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Wrong field counts and unreadable typed values of accepted feed lines, with raw text."""
     return feeds.parse_errors(_lines(spark, root))
 
 

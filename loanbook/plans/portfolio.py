@@ -35,6 +35,7 @@ class Layout:
 
 
 def _persisted(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and continue from the written files."""
     write_parquet(df, path)
     return spark.read.parquet(path)
 

@@ -11,22 +11,26 @@ from loanbook.session import durable
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
+    """Training-frequency index of each categorical value, plus the shared index for NULL and unseen."""
     rows = models.model_rows(build_features(spark, root))
     return models.category_index(rows.filter(~F.col("is_holdout")))
 
 
 def feature_vector(spark: SparkSession, root: str) -> DataFrame:
+    """Each facility's model input: one-hot blocks, then ten median-imputed numerics."""
     rows = models.model_rows(build_features(spark, root))
     encoding = models.fit_encoding(rows.filter(~F.col("is_holdout")))
     return models.feature_vectors(rows, encoding)
 
 
 def lr_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic-regression probabilities of every facility, fitted on training rows only."""
     fitted = models.fit_models(models.model_rows(build_features(spark, root)), {"lr": models.logistic_regression()})
     return fitted.scores("lr").select("facility_id", "is_holdout", "label", "risk_score")
 
 
 def score_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest probabilities of every facility with its report columns and hold-out flag."""
     return models.score_portfolio(build_features(spark, root))
 
 
@@ -52,6 +56,7 @@ def compare_models(fitted: models.FittedModels) -> DataFrame:
 
 
 def both_models(spark: SparkSession, root: str) -> models.FittedModels:
+    """Logistic regression and random forest fitted on the training rows under ``root``."""
     return models.fit_models(
         models.model_rows(build_features(spark, root)),
         {"logistic_regression": models.logistic_regression(), "random_forest": models.random_forest()},
@@ -59,22 +64,27 @@ def both_models(spark: SparkSession, root: str) -> models.FittedModels:
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Training and test counts with exact AUC and KS of both models on held-out rows."""
     return compare_models(both_models(spark, root))
 
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Scored facilities per risk tier and bucket: count, mean score, mean utilization."""
     return reports.portfolio_summary(score_portfolio(spark, root))
 
 
 def holdout_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The portfolio summary over held-out facilities only."""
     return reports.portfolio_summary(score_portfolio(spark, root).filter("is_holdout"))
 
 
 def tier_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per risk tier over held-out facilities: count, mean score, mean utilization, high-risk count."""
     return reports.tier_breakdown(score_portfolio(spark, root).filter("is_holdout"))
 
 
 def summary_top20(spark: SparkSession, root: str) -> DataFrame:
+    """The first twenty rows of the ordered portfolio summary."""
     return reports.summary_preview(portfolio_summary(spark, root), 20)
 
 

@@ -10,6 +10,7 @@ from loanbook.sources.tables import Portfolio, load_portfolio
 
 
 def validated(spark: SparkSession, root: str) -> tuple[Portfolio, quality.Validated]:
+    """The raw tables under ``root`` and their cascaded validation."""
     p = load_portfolio(spark, root)
     return p, quality.validate(p)
 
@@ -35,51 +36,63 @@ def dedup_payment_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_borrowers(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated borrowers that pass the borrower rule."""
     return validated(spark, root)[1].valid_borrowers
 
 
 def quarantine_borrowers(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated borrowers that fail the borrower rule, with reasons."""
     return quality.quarantined_rows(validated(spark, root)[1].borrowers)
 
 
 def valid_facilities(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated facilities that pass the facility rule and reference a valid borrower."""
     return validated(spark, root)[1].valid_facilities
 
 
 def quarantine_facilities(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated facilities that fail the facility rule, with reasons."""
     return quality.quarantined_rows(validated(spark, root)[1].facilities)
 
 
 def valid_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated snapshots that pass the snapshot rule and reference a valid facility."""
     return validated(spark, root)[1].valid_payments
 
 
 def quarantine_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated snapshots that fail the snapshot rule, with reasons."""
     return quality.quarantined_rows(validated(spark, root)[1].payments)
 
 
 def validation_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Per table: input, duplicate, valid and quarantined rows."""
     p, v = validated(spark, root)
     return quality.validation_tally(p, v)
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows per table and rejection reason."""
     return quality.reject_reason_counts(validated(spark, root)[1])
 
 
 def ingest_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and key column: rows, NULL keys and duplicate keys."""
     return quality.ingest_profile(load_portfolio(spark, root))
 
 
 def key_skew_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent values of each key column, with their share of rows."""
     return quality.key_skew(load_portfolio(spark, root), 10)
 
 
 def conflicting_borrower_records(spark: SparkSession, root: str) -> DataFrame:
+    """Borrower ids received with differing attribute values."""
     return quality.conflicting_borrowers(load_portfolio(spark, root).borrowers)
 
 
 def reference_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """References that match no parent, and how many a trim and case fold would repair."""
     return quality.reference_breaks(load_portfolio(spark, root))
 
 

@@ -35,6 +35,7 @@ def latest_state_updates(stream: DataFrame) -> DataFrame:
 
 
 def latest_state(current: DataFrame) -> DataFrame:
+    """Facility state rows from the change log, with the bucket of their DPD."""
     return current.select(
         "facility_id",
         "period_end_date",
@@ -79,6 +80,7 @@ def daily_arrival_updates(stream: DataFrame, late_after_days: int = 30, watermar
 
 
 def daily_arrivals(current: DataFrame) -> DataFrame:
+    """Per arrival day: rows, distinct facilities and late rows, from per-facility day counts."""
     return current.groupBy("window_start").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count("facility_id").alias("facilities"),
@@ -99,32 +101,38 @@ def period_watermark_updates(stream: DataFrame, delay: str = "35 days") -> DataF
 
 
 def period_volumes(current: DataFrame) -> DataFrame:
+    """Accepted rows per period month, from per-day counts."""
     return current.groupBy("period_month").agg(F.sum("accepted_rows").cast("long").alias("accepted_rows"))
 
 
 def _log(spark: SparkSession, name: str, root: str) -> ChangeLog:
+    """The change log of one monitor over the tables under ``root``."""
     return ChangeLog(spark, work_path(spark, "streams", name, hashlib.sha1(root.encode()).hexdigest()[:12]))
 
 
 def streaming_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each facility's latest snapshot and rows seen, maintained as snapshots stream in."""
     log = _log(spark, "latest_state", root)
     log.run(latest_state_updates(payment_stream(spark, root, TABLE_GLOB)))
     return latest_state(log.current(["facility_id"]))
 
 
 def streaming_default_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Periods where a facility enters 90+ DPD, over the current version of every period."""
     log = _log(spark, "default_entries", root)
     log.run(current_version_updates(payment_stream(spark, root, TABLE_GLOB)))
     return default_entries(log.current(["facility_id", "period_end_date"]))
 
 
 def streaming_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots per arrival day on tumbling one-day windows."""
     log = _log(spark, "daily_arrivals", root)
     log.run(daily_arrival_updates(payment_stream(spark, root, TABLE_GLOB)))
     return daily_arrivals(log.current(["window_start", "facility_id"]))
 
 
 def streaming_period_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots per period month on period time, behind a 35-day watermark."""
     log = _log(spark, "period_watermark", root)
     log.run(period_watermark_updates(payment_stream(spark, root, TABLE_GLOB)))
     return period_volumes(log.current(["event_time", "period_month"]))
