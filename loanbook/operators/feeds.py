@@ -57,13 +57,17 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(lines: DataFrame, headers: DataFrame, layout: str) -> DataFrame:
-    """Non-blank data lines of the layout's accepted files, with their fields split."""
-    accepted = headers.filter(F.col("header_ok") & (F.col("layout") == layout)).select("file_name")
+def split_accepted(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Non-blank data lines of every accepted file, with the file's layout and the line's fields split.
+
+    One pass serves all layouts; the accepted-file list has one row per file,
+    so Spark can broadcast it when it is small and shuffle otherwise.
+    """
+    accepted = headers.filter(F.col("header_ok")).select("file_name", "layout")
     return (
-        lines.join(accepted, "file_name", "left_semi")
-        .filter((F.col("line_number") > 1) & ~is_blank(F.col("line")))
-        .select("file_name", "line_number", split_fields(F.col("line")).alias("fields"))
+        lines.filter((F.col("line_number") > 1) & ~is_blank(F.col("line")))
+        .join(accepted, "file_name", "inner")
+        .select("file_name", "line_number", "layout", split_fields(F.col("line")).alias("fields"))
     )
 
 
@@ -104,17 +108,27 @@ def parse_problems(split: DataFrame, schema: StructType) -> DataFrame:
     return split.select("file_name", "line_number", F.inline(problems))
 
 
+def scans_of(split: DataFrame) -> dict[str, DataFrame]:
+    """Typed rows per layout from split accepted lines."""
+    return {name: typed_scan(split.filter(F.col("layout") == name), s) for name, s in LAYOUTS.items()}
+
+
+def errors_of(split: DataFrame) -> DataFrame:
+    """Problems of split accepted lines, every layout bound to its own schema."""
+    parts = [parse_problems(split.filter(F.col("layout") == name), s) for name, s in LAYOUTS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def scans(lines: DataFrame, headers: DataFrame | None = None) -> dict[str, DataFrame]:
     """Typed rows per layout."""
     headers = header_check(lines) if headers is None else headers
-    return {name: typed_scan(accepted_lines(lines, headers, name), s) for name, s in LAYOUTS.items()}
+    return scans_of(split_accepted(lines, headers))
 
 
 def parse_errors(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Problems of every layout's accepted lines."""
     headers = header_check(lines) if headers is None else headers
-    parts = [parse_problems(accepted_lines(lines, headers, name), s) for name, s in LAYOUTS.items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return errors_of(split_accepted(lines, headers))
 
 
 # Stored table and key of each feed layout.

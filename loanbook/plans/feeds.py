@@ -101,9 +101,12 @@ class FeedStore:
         headers = self.spark.read.parquet(self._p("_staging", tag, "headers"))
         if headers.isEmpty():
             return
-        for layout, rows in feeds.scans(lines, headers).items():
+        # The accepted lines are split once and staged; typed rows and problems both read the staged split.
+        write_parquet(feeds.split_accepted(lines, headers), self._p("_staging", tag, "split"))
+        split = self.spark.read.parquet(self._p("_staging", tag, "split"))
+        for layout, rows in feeds.scans_of(split).items():
             write_parquet(rows, self._p("typed", layout, tag))
-        write_parquet(feeds.parse_errors(lines, headers), self._p("parse_errors", tag))
+        write_parquet(feeds.errors_of(split), self._p("parse_errors", tag))
         rejected = headers.filter(~F.col("header_ok")).select("file_name", "layout", F.col("header").alias("header_found"))
         write_parquet(rejected, self._p("rejected_files", tag))
         write_parquet(headers.select("file_name", "layout", "header_ok"), self._p("manifest", tag))
