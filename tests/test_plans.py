@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from loanbook.operators import metrics
 from loanbook.plans import arrivals, features, validation
 from tests.conftest import data_root
 
@@ -39,3 +40,21 @@ def test_feature_windows_partition_by_facility(spark):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Window [" in text and "facility_id" in text
     assert "SinglePartition" not in plan(df)
+
+
+def test_dedup_combines_map_side(spark):
+    """Survivors come from a partial aggregate below the shuffle, so hot keys and copies shrink before it."""
+    df = validation.dedup_payment_history(spark, os.path.join(data_root(), "sf0.001"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in text and "Window" not in text
+    lines = text.split("\n")
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(facility_id" in line)
+    assert any("partial_min" in line for line in lines[exchange:])
+
+
+def test_metric_offsets_broadcast_is_bounded(spark):
+    """The only broadcast in the metrics is the per-range offsets table, at most DEFAULT_RANGES rows."""
+    df = spark.range(5000).selectExpr("rand(3) AS score", "CAST(rand(4) < 0.3 AS INT) AS label")
+    text = metrics.auc_exact(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("broadcast") <= 1
+    assert metrics.DEFAULT_RANGES <= 256
