@@ -125,3 +125,16 @@ def test_default_entries_match_batch_over_several_batches(spark, scratch):
             want.append((fid, period, dpd, before))
         prior[fid] = dpd
     assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_merge_skips_rows_without_a_key(spark, scratch):
+    ph = read_table(spark, os.path.join(data_root(), "sf0.001"), "payment_history")
+    folder = os.path.join(scratch, "feed")
+    ph.filter(F.col("facility_id").isNull()).coalesce(1).write.parquet(os.path.join(folder, "a"))
+    ph.filter(F.col("facility_id") == "F0000000002").coalesce(1).write.parquet(os.path.join(folder, "b"))
+    for part in ("a", "b"):
+        src = [f for f in os.listdir(os.path.join(folder, part)) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(folder, part, src), os.path.join(folder, f"{part}.parquet"))
+    got = run_incremental_merge(spark, payment_stream(spark, folder, "*.parquet"), os.path.join(scratch, "merge")).collect()
+    periods = ph.filter(F.col("facility_id") == "F0000000002").select("period_end_date").distinct().count()
+    assert len(got) == periods and {r.facility_id for r in got} == {"F0000000002"}
