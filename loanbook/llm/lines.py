@@ -32,29 +32,38 @@ def _digests(text: str | None, min_chars: int) -> list[bytes | None]:
     return [None if k is None else xxhash.xxh3_128_digest(k) for k in line_keys(text, min_chars)]
 
 
-def _places(digests: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _places(digests: list[bytes], bits: int) -> np.ndarray:
     """The two filter bits of each digest."""
-    halves = np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 2) % np.uint64(bits)
-    return halves[:, 0], halves[:, 1]
+    return np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 2) % np.uint64(bits)
+
+
+def _has(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which rows of ``places`` have both bits set."""
+    return (packed[places >> np.uint64(3)] & _bit(places)).all(axis=1)
+
+
+def _set(packed: np.ndarray, places: np.ndarray) -> None:
+    np.bitwise_or.at(packed, places >> np.uint64(3), _bit(places))
+
+
+def _bit(places: np.ndarray) -> np.ndarray:
+    return np.uint8(1) << (places & np.uint64(7)).astype(np.uint8)
 
 
 def twice_seen(docs: DataFrame, text_col: str, min_chars: int, bits: int, tasks: int) -> np.ndarray:
     """The filter of line keys that occur in two documents or more, as packed bits."""
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once, twice = np.zeros(bits, dtype=bool), np.zeros(bits, dtype=bool)
+        once, twice = np.zeros(bits // 8, dtype=np.uint8), np.zeros(bits // 8, dtype=np.uint8)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 digests = [d for t in batch["text"][at : at + 256] for d in {*_digests(t, min_chars)} if d]
                 if digests:
-                    a, b = _places(digests, bits)
-                    keys, first, count = np.unique(a * np.uint64(bits) + b, return_index=True, return_counts=True)
-                    again = first[(count > 1) | (once[a[first]] & once[b[first]])]
-                    for half in (a, b):
-                        twice[half[again]] = True
-                        once[half] = True
-        packed = [np.packbits(x).reshape(PARTS, -1) for x in (once, twice)]
-        yield pd.DataFrame({"part": range(PARTS), "once": [zlib.compress(x.tobytes(), 1) for x in packed[0]], "twice": [zlib.compress(x.tobytes(), 1) for x in packed[1]]})
+                    keys, count = np.unique(_places(digests, bits), axis=0, return_counts=True)
+                    _set(twice, keys[(count > 1) | _has(once, keys)])
+                    _set(once, keys)
+        parts = [[zlib.compress(x.tobytes(), 1) for x in packed.reshape(PARTS, -1)] for packed in (once, twice)]
+        yield pd.DataFrame({"part": range(PARTS), "once": parts[0], "twice": parts[1]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, list[np.ndarray]] = {}
@@ -100,10 +109,8 @@ def drop_repeated_lines(
             out = []
             for text in batch:
                 digests = [d for d in {*_digests(text, min_chars)} if d]
-                hit = True
-                for half in _places(digests, filter_bits) if digests else ():
-                    hit = hit & (known.value[half >> np.uint64(3)] >> (7 - (half & np.uint64(7))).astype(np.uint8)) & 1
-                out.append([d for d, h in zip(digests, hit, strict=True) if h] if digests else [])
+                hit = _has(known.value, _places(digests, filter_bits)) if digests else ()
+                out.append([d for d, h in zip(digests, hit, strict=True) if h])
             yield pd.Series(out)
 
     key = {"row_id": F.col(id_col), "row_text": F.xxhash64(text_col)}
