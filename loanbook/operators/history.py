@@ -196,14 +196,14 @@ def monthly_trend(valid_payments: DataFrame, delinquent_dpd: int = 30) -> DataFr
 def forward_default(rolling: DataFrame, horizon: int = 12, threshold: int = 90) -> DataFrame:
     """Forward-looking default flag per valid period: does DPD reach ``threshold`` within the next ``horizon`` rows?
 
-    1 when one of the next ``horizon`` periods reaches the threshold; 0 when none
-    does and all ``horizon`` later periods are observed; NULL when fewer later
-    periods exist and none defaulted (the outcome is not yet known).
+    1 when one of the next ``horizon`` periods reaches the threshold, 0 when none
+    does, and NULL while fewer later periods exist. An early default does not
+    count before the horizon is complete: recent periods would be positives only.
     """
     ahead = facility_window().rowsBetween(1, horizon)
     worst = F.max("days_past_due").over(ahead)
     later = F.count(F.lit(1)).over(ahead)
-    flag = F.when(worst >= threshold, 1).when(later >= horizon, 0)
+    flag = F.when(later >= horizon, F.when(worst >= threshold, 1).otherwise(0))
     return rolling.select(
         "facility_id",
         "period_end_date",

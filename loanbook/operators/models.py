@@ -45,24 +45,15 @@ def category_index(training: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFram
     One extra row per column (category NULL) takes the next index and stands
     for NULL and for values never seen in training.
     """
-    parts = []
-    for c in columns:
-        counts = training.groupBy(F.col(c).alias("category")).agg(F.count(F.lit(1)).alias("training_rows"))
-        seen = counts.filter(F.col("category").isNotNull())
-        # One row per distinct category value of one column reaches this window.
-        order = Window.orderBy(F.col("training_rows").desc(), F.col("category").asc())
-        ranked = seen.select("category", (F.row_number().over(order) - 1).cast("int").alias("category_index"), "training_rows")
-        unseen_rows = (
-            counts.filter(F.col("category").isNull()).agg(F.coalesce(F.sum("training_rows"), F.lit(0)).cast("long")).scalar()
-        )
-        extra = seen.agg(F.count(F.lit(1)).cast("int").alias("category_index")).select(
-            F.lit(None).cast("string").alias("category"), "category_index", unseen_rows.alias("training_rows")
-        )
-        parts.append(ranked.unionByName(extra).select(F.lit(c).alias("column_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in columns]))
+    counts = training.select(values.alias("v")).select("v.*").groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("n"))
+    # NULL always has a row, even if no training row holds it.
+    none = training.sparkSession.createDataFrame([(c, None, 0) for c in columns], "column_name string, category string, n long")
+    counts = counts.unionByName(none).groupBy("column_name", "category").agg(F.sum("n").alias("training_rows"))
+    # One row per distinct value of a column reaches this window; NULL comes last.
+    order = Window.partitionBy("column_name").orderBy(F.col("category").isNull(), F.col("training_rows").desc(), "category")
+    index = (F.row_number().over(order) - 1).cast("int")
+    return counts.select("column_name", "category", index.alias("category_index"), "training_rows")
 
 
 def encoding_stages(categorical=CATEGORICAL_COLUMNS, numeric=NUMERIC_COLUMNS) -> list:

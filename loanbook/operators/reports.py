@@ -25,6 +25,9 @@ def delinquency_summary(features: DataFrame) -> DataFrame:
     )
 
 
+SUMMARY_ORDER = ("risk_tier", "dpd_bucket")  # ascending, NULL first
+
+
 def portfolio_summary(scored: DataFrame) -> DataFrame:
     """Per risk tier and bucket: facilities, mean risk score and mean utilization, in report order."""
     return (
@@ -34,7 +37,7 @@ def portfolio_summary(scored: DataFrame) -> DataFrame:
             F.avg("risk_score").alias("avg_risk_score"),
             F.avg("utilization_ratio").alias("avg_utilization"),
         )
-        .orderBy(F.col("risk_tier").asc_nulls_first(), F.col("dpd_bucket").asc_nulls_first())
+        .orderBy(*SUMMARY_ORDER)
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from loanbook.operators import history, metrics, reports
 from loanbook.operators.models import with_holdout
 from loanbook.plans.validation import VALIDATION_CTES, validated
+from loanbook.session import job_path
+from loanbook.sources.sinks import stored_rows
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
@@ -27,8 +29,11 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """One row per facility: latest snapshot, facility and borrower columns, vintage and utilization."""
-    return build_features(spark, root)
+    """One row per facility: latest snapshot, facility and borrower columns, vintage and utilization.
+
+    Also written as Parquet to the query's state folder.
+    """
+    return stored_rows(build_features(spark, root), job_path(spark, "feature_table", root))
 
 
 def proxy_label(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +58,11 @@ def tier_bucket_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def borrower_exposure_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Facilities, limits, exposure, utilization and worst delinquency per borrower."""
-    return reports.borrower_rollup(build_features(spark, root))
+    _, v = validated(spark, root)
+    # Every valid facility has a valid borrower, so the roll-up needs no borrower join: partial sums
+    # form before the shuffle by borrower, and a borrower with very many facilities is no hot task.
+    facilities = v.valid_facilities.select("facility_id", "borrower_id", "credit_limit")
+    return reports.borrower_rollup(history.latest_snapshot(v.valid_payments).join(facilities, "facility_id"))
 
 
 def industry_concentration(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +256,7 @@ ahead AS (
   FROM rolling WINDOW w AS (PARTITION BY facility_id ORDER BY period_end_date)
 )
 SELECT facility_id, period_end_date, days_past_due, later_periods,
-  CASE WHEN worst >= 90 THEN 1 WHEN later_periods >= 12 THEN 0 END AS default_within_horizon
+  CASE WHEN later_periods >= 12 THEN (worst >= 90)::INT END AS default_within_horizon
 FROM ahead
 """
 FACILITY_MONTH_SNAPSHOT_SQL = FEATURE_CTES + """,

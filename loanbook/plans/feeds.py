@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from loanbook.operators import feeds
-from loanbook.session import work_path
-from loanbook.sources.sinks import write_parquet
-from loanbook.sources.tables import read_table
+from loanbook.session import job_path
+from loanbook.sources.sinks import stored_rows, write_parquet
+from loanbook.sources.tables import read_existing, read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +39,15 @@ def csv_scan_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_parse_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Wrong field counts and unreadable typed values of accepted feed lines, with raw text."""
-    return feeds.parse_errors(_lines(spark, root))
+    """Wrong field counts and unreadable typed values of accepted feed lines, with raw text.
+
+    Writes the typed rows per layout, and the problems beside them, to the job's state folder.
+    """
+    out = job_path(spark, "feed_parse_errors", root)
+    split = stored_rows(feeds.split_accepted(lines := _lines(spark, root), feeds.header_check(lines)), f"{out}/split")
+    for layout, rows in feeds.scans_of(split).items():
+        write_parquet(rows, f"{out}/typed/{layout}")
+    return stored_rows(feeds.errors_of(split), f"{out}/parse_errors")
 
 
 def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -73,10 +78,7 @@ class FeedStore:
         return posixpath.join(self.path, *parts)
 
     def _read(self, *parts: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._p(*parts))
-        except AnalysisException:
-            return None
+        return read_existing(self.spark, self._p(*parts))
 
     def manifest(self) -> DataFrame | None:
         return self._read("manifest")
@@ -115,6 +117,9 @@ class FeedStore:
         """Per layout: files, accepted files, typed rows and lines with at least one problem."""
         layouts = self.spark.createDataFrame([(name,) for name in feeds.LAYOUTS], "layout string")
         manifest = self.manifest()
+        if manifest is None:
+            zero = F.lit(0).cast("long")
+            return layouts.select("layout", *[zero.alias(c) for c in ("files", "accepted_files", "typed_rows", "problem_lines")])
         files = manifest.groupBy("layout").agg(
             F.count(F.lit(1)).alias("files"), F.count_if("header_ok").alias("accepted_files")
         )
@@ -150,9 +155,8 @@ def run_feed_ingest(spark: SparkSession, lines: DataFrame, out: str) -> DataFram
 
 
 def feed_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """The ingest job over the feed lines under ``root``, writing below the shared checkpoint folder."""
-    digest = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return run_feed_ingest(spark, _lines(spark, root), work_path(spark, "feed_ingest", digest))
+    """The ingest job over the feed lines under ``root``, writing to the job's state folder."""
+    return run_feed_ingest(spark, _lines(spark, root), job_path(spark, "feed_ingest", root))
 
 
 # Reference SQL (DuckDB) over the raw feed_lines view.

@@ -8,7 +8,6 @@ the raw feeds, and a rerun after a stop rewrites every output with the same rows
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ from loanbook.operators import dedup, history, models, quality, reports
 from loanbook.plans.scoring import compare_models
 from loanbook.plans.validation import VALIDATION_TALLY_SQL
 from loanbook.schema import BORROWER_SPEC, FACILITY_SPEC, PAYMENT_SPEC
-from loanbook.session import work_path
+from loanbook.session import job_path
 from loanbook.sources.sinks import write_csv, write_parquet, write_single_csv
 from loanbook.sources.tables import Portfolio, load_portfolio, load_portfolio_csv
 
@@ -69,7 +68,7 @@ def validate_portfolio_to(spark: SparkSession, p: Portfolio, out: str) -> tuple[
 
 def validate_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """The validation job over the tables under ``root``; returns the tally."""
-    out = work_path(spark, "validate_portfolio", hashlib.sha1(root.encode()).hexdigest()[:12])
+    out = job_path(spark, "validate_portfolio", root)
     return validate_portfolio_to(spark, load_portfolio(spark, root), out)[1]
 
 
@@ -104,7 +103,7 @@ def run_batch(spark: SparkSession, p: Portfolio, out: str) -> DataFrame:
     )
     scored = _persisted(spark, fitted.scores("random_forest").select(*models.SCORE_COLUMNS), at("_stage", "scores"))
     write_parquet(scored, at("scores"), partition_by="risk_tier")
-    write_parquet(compare_models(fitted), at("model_comparison"))
+    write_parquet(compare_models(fitted, {"random_forest": scored}), at("model_comparison"))
 
     summary = _persisted(spark, reports.portfolio_summary(scored), at("_stage", "summary"))
     write_single_csv(summary, at("portfolio_summary"))
@@ -112,8 +111,8 @@ def run_batch(spark: SparkSession, p: Portfolio, out: str) -> DataFrame:
 
 
 def portfolio_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    """The whole batch over the tables under ``root``, writing below the shared checkpoint folder."""
-    out = work_path(spark, "portfolio_batch_job", hashlib.sha1(root.encode()).hexdigest()[:12])
+    """The whole batch over the tables under ``root``, writing to the job's state folder."""
+    out = job_path(spark, "portfolio_batch_job", root)
     return run_portfolio_batch(spark, root, out)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import metrics, models, reports
 from loanbook.plans.features import build_features, validated
-from loanbook.session import durable
+from loanbook.session import durable, job_path
+from loanbook.sources.sinks import stored_rows, write_parquet, write_single_csv
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
@@ -18,7 +19,7 @@ def category_index(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_vector(spark: SparkSession, root: str) -> DataFrame:
     """Each facility's model input: one-hot blocks, then ten median-imputed numerics."""
-    rows = models.model_rows(build_features(spark, root))
+    rows = durable(models.model_rows(build_features(spark, root)))
     encoding = models.fit_encoding(rows.filter(~F.col("is_holdout")))
     return models.feature_vectors(rows, encoding)
 
@@ -29,29 +30,38 @@ def lr_scores(spark: SparkSession, root: str) -> DataFrame:
     return fitted.scores("lr").select("facility_id", "is_holdout", "label", "risk_score")
 
 
-def score_portfolio(spark: SparkSession, root: str) -> DataFrame:
-    """Random-forest probabilities of every facility with its report columns and hold-out flag."""
+def scored_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest scores of every facility under ``root``."""
     return models.score_portfolio(build_features(spark, root))
 
 
-def compare_models(fitted: models.FittedModels) -> DataFrame:
-    """Training and held-out counts with exact AUC and KS of each model on held-out rows."""
-    parts = []
+def score_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest probabilities of every facility with its report columns and hold-out flag.
+
+    Also written as Parquet, partitioned by risk_tier, to the query's state folder.
+    """
+    out = job_path(spark, "score_portfolio", root)
+    rows = stored_rows(scored_portfolio(spark, root), f"{out}/rows")
+    write_parquet(rows, f"{out}/by_tier", partition_by="risk_tier")
+    return rows
+
+
+def compare_models(fitted: models.FittedModels, scored: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Training and held-out counts with exact AUC and KS of each model on held-out rows.
+
+    ``scored`` holds scores that are already stored, by model name.
+    """
+    counts = fitted.encoded.agg(
+        F.count_if(~F.col("is_holdout")).alias("train_rows"), F.count_if(F.col("is_holdout")).alias("test_rows")
+    )
+    counts = durable(counts)
+    out = None
     for name in fitted.models:
-        scored = fitted.scores(name)
-        counts = scored.agg(
-            F.count_if(~F.col("is_holdout")).alias("train_rows"), F.count_if(F.col("is_holdout")).alias("test_rows")
-        )
-        held = scored.filter("is_holdout").select(F.col("risk_score").alias("score"), "label")
-        held = durable(held)
-        auc = metrics.auc_exact(held).select("auc").scalar()
-        ks = metrics.ks_statistic(held).select("ks").scalar()
-        parts.append(
-            counts.select(F.lit(name).alias("model"), "train_rows", "test_rows", auc.alias("auc"), ks.alias("ks"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        rows = (scored or {}).get(name)
+        held = (fitted.scores(name) if rows is None else rows).filter("is_holdout")
+        ranked = metrics.rank_metrics(held, score="risk_score").select(F.struct("*")).scalar()
+        part = counts.select(F.lit(name).alias("model"), "*", ranked.alias("ranked")).select("model", "train_rows", "test_rows", "ranked.*")
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -69,23 +79,29 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Scored facilities per risk tier and bucket: count, mean score, mean utilization."""
-    return reports.portfolio_summary(score_portfolio(spark, root))
+    """Scored facilities per risk tier and bucket: count, mean score, mean utilization.
+
+    Also written as one headered CSV file to the query's state folder.
+    """
+    out = job_path(spark, "portfolio_summary", root)
+    rows = stored_rows(reports.portfolio_summary(scored_portfolio(spark, root)), f"{out}/rows")
+    write_single_csv(rows.orderBy(*reports.SUMMARY_ORDER), f"{out}/csv")
+    return rows.orderBy(*reports.SUMMARY_ORDER)
 
 
 def holdout_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     """The portfolio summary over held-out facilities only."""
-    return reports.portfolio_summary(score_portfolio(spark, root).filter("is_holdout"))
+    return reports.portfolio_summary(scored_portfolio(spark, root).filter("is_holdout"))
 
 
 def tier_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Per risk tier over held-out facilities: count, mean score, mean utilization, high-risk count."""
-    return reports.tier_breakdown(score_portfolio(spark, root).filter("is_holdout"))
+    return reports.tier_breakdown(scored_portfolio(spark, root).filter("is_holdout"))
 
 
 def summary_top20(spark: SparkSession, root: str) -> DataFrame:
     """The first twenty rows of the ordered portfolio summary."""
-    return reports.summary_preview(portfolio_summary(spark, root), 20)
+    return reports.summary_preview(reports.portfolio_summary(scored_portfolio(spark, root)), 20)
 
 
 def run_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import dedup, quality
 from loanbook.schema import BORROWER_SPEC, FACILITY_SPEC, PAYMENT_SPEC
+from loanbook.session import job_path
+from loanbook.sources.sinks import stored_rows, write_csv
 from loanbook.sources.tables import Portfolio, load_portfolio
 
 
@@ -15,6 +17,14 @@ def validated(spark: SparkSession, root: str) -> tuple[Portfolio, quality.Valida
     return p, quality.validate(p)
 
 
+def _quarantine(spark: SparkSession, root: str, name: str, checked: DataFrame) -> DataFrame:
+    """Rejected rows, also written as headered CSV to the query's state folder."""
+    out = job_path(spark, f"quarantine_{name}", root)
+    rows = stored_rows(quality.quarantined_rows(checked), f"{out}/rows")
+    write_csv(rows, f"{out}/csv")
+    return rows
+
+
 def borrower_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Borrower rows that lost deduplication on borrower_id."""
     return dedup.duplicates(load_portfolio(spark, root).borrowers, BORROWER_SPEC)
@@ -42,7 +52,7 @@ def valid_borrowers(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_borrowers(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated borrowers that fail the borrower rule, with reasons."""
-    return quality.quarantined_rows(validated(spark, root)[1].borrowers)
+    return _quarantine(spark, root, "borrowers", validated(spark, root)[1].borrowers)
 
 
 def valid_facilities(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +62,7 @@ def valid_facilities(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_facilities(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated facilities that fail the facility rule, with reasons."""
-    return quality.quarantined_rows(validated(spark, root)[1].facilities)
+    return _quarantine(spark, root, "facilities", validated(spark, root)[1].facilities)
 
 
 def valid_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +72,7 @@ def valid_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_payments(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated snapshots that fail the snapshot rule, with reasons."""
-    return quality.quarantined_rows(validated(spark, root)[1].payments)
+    return _quarantine(spark, root, "payments", validated(spark, root)[1].payments)
 
 
 def validation_tally(spark: SparkSession, root: str) -> DataFrame:

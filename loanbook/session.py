@@ -9,6 +9,7 @@ missing setting is an error, since a machine-local folder would not survive.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 
@@ -46,6 +47,22 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(checkpoint_root(spark), "loanbook", *parts)
 
 
+def state_path(spark: SparkSession, *parts: str) -> str:
+    """A path for outputs and progress that a later session has to find again.
+
+    It lies below ``spark.loanbook.state.dir``, or below the folder that
+    ``spark.checkpoint.dir`` names: not in the subfolder that Spark adds to it
+    for each session.
+    """
+    base = spark.conf.get("spark.loanbook.state.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return posixpath.join(base or checkpoint_root(spark), "loanbook-state", *parts)
+
+
+def job_path(spark: SparkSession, job: str, root: str) -> str:
+    """The folder of a job's outputs and progress over the tables under ``root``."""
+    return state_path(spark, job, hashlib.sha1(root.encode()).hexdigest()[:12])
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, with its lineage cut."""
     ensure_checkpoint_dir(df.sparkSession)

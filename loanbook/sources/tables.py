@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A Parquet table under ``root`` read with its declared schema, so a drifted file fails early."""
+    """A Parquet table under ``root`` read with its declared schema; a column that the files lack is NULL."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet files at ``path``, or None where nothing has been written yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class Portfolio:
     """The three raw portfolio tables."""

@@ -8,19 +8,14 @@ available input is processed.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.measures import delay_days, dpd_bucket, month_start
 from loanbook.operators.dedup import first_row
 from loanbook.schema import PAYMENT_HISTORY, PAYMENT_SPEC
-from loanbook.session import work_path
-from loanbook.sources.streams import ChangeLog, payment_stream
-
-TABLE_GLOB = "payment_history.parquet"
-
+from loanbook.session import job_path
+from loanbook.sources.streams import ChangeLog, payment_table_stream
 
 # A facility's newest period wins, then the latest arrival, then the value order of deduplication.
 LATEST_ORDER = (("period_end_date", True),) + PAYMENT_SPEC.order
@@ -68,11 +63,15 @@ def default_entries(current: DataFrame, threshold: int = 90) -> DataFrame:
     )
 
 
-def daily_arrival_updates(stream: DataFrame, late_after_days: int = 30, watermark: str = "1 day") -> DataFrame:
-    """Rows and late rows per arrival day and facility, on tumbling one-day windows of reported_at."""
+def daily_arrival_updates(stream: DataFrame, late_after_days: int = 30, watermark: str | None = None) -> DataFrame:
+    """Rows and late rows per arrival day and facility, on tumbling one-day windows of reported_at.
+
+    With a ``watermark``, days that far behind are closed and their state is freed, which needs
+    files in arrival order. Without one no row is lost, whatever the order.
+    """
     late = F.coalesce(delay_days() > late_after_days, F.lit(False))
     return (
-        stream.withWatermark("reported_at", watermark)
+        (stream.withWatermark("reported_at", watermark) if watermark else stream)
         .groupBy(F.window("reported_at", "1 day").alias("w"), "facility_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
         .select(F.col("w.start").alias("window_start"), "facility_id", "rows", "late_rows")
@@ -107,34 +106,35 @@ def period_volumes(current: DataFrame) -> DataFrame:
 
 def _log(spark: SparkSession, name: str, root: str) -> ChangeLog:
     """The change log of one monitor over the tables under ``root``."""
-    return ChangeLog(spark, work_path(spark, "streams", name, hashlib.sha1(root.encode()).hexdigest()[:12]))
+    return ChangeLog(spark, job_path(spark, f"stream_{name}", root))
 
 
 def streaming_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each facility's latest snapshot and rows seen, maintained as snapshots stream in."""
     log = _log(spark, "latest_state", root)
-    log.run(latest_state_updates(payment_stream(spark, root, TABLE_GLOB)))
+    log.run(latest_state_updates(payment_table_stream(spark, root)))
     return latest_state(log.current(["facility_id"]))
 
 
 def streaming_default_entries(spark: SparkSession, root: str) -> DataFrame:
     """Periods where a facility enters 90+ DPD, over the current version of every period."""
     log = _log(spark, "default_entries", root)
-    log.run(current_version_updates(payment_stream(spark, root, TABLE_GLOB)))
+    log.run(current_version_updates(payment_table_stream(spark, root)))
     return default_entries(log.current(["facility_id", "period_end_date"]))
 
 
 def streaming_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots per arrival day on tumbling one-day windows."""
     log = _log(spark, "daily_arrivals", root)
-    log.run(daily_arrival_updates(payment_stream(spark, root, TABLE_GLOB)))
+    log.run(daily_arrival_updates(payment_table_stream(spark, root)))
     return daily_arrivals(log.current(["window_start", "facility_id"]))
 
 
 def streaming_period_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots per period month on period time, behind a 35-day watermark."""
     log = _log(spark, "period_watermark", root)
-    log.run(period_watermark_updates(payment_stream(spark, root, TABLE_GLOB)))
+    # Part files need not follow arrival order, so one batch takes them all: no file moves the watermark past another.
+    log.run(period_watermark_updates(payment_table_stream(spark, root, files_per_trigger=None)))
     return period_volumes(log.current(["event_time", "period_month"]))
 
 

@@ -36,7 +36,7 @@ def test_as_of_filter_reaches_the_scan(spark):
 
 
 def test_feature_windows_partition_by_facility(spark):
-    df = features.feature_table(spark, os.path.join(data_root(), "sf0.001"))
+    df = features.build_features(spark, os.path.join(data_root(), "sf0.001"))
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Window [" in text and "facility_id" in text
     assert "SinglePartition" not in plan(df)

@@ -1,12 +1,17 @@
 import os
+import shutil
+from collections import Counter
+from datetime import date, timedelta
+from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanbook.functions.measures import delay_days
 from loanbook.operators import arrivals
 from loanbook.operators.dedup import survivors
 from loanbook.schema import PAYMENT_SPEC
-from loanbook.plans.merge import run_incremental_merge
+from loanbook.plans.merge import incremental_payment_merge, run_incremental_merge
 from loanbook.sources.streams import ChangeLog, payment_stream
 from loanbook.sources.tables import read_table
 from loanbook.streaming import payments as S
@@ -35,7 +40,7 @@ def staged(spark, scratch, parts=4):
 def test_latest_state_is_batch_independent(spark, scratch):
     ph, folder = staged(spark, scratch)
     log = ChangeLog(spark, os.path.join(scratch, "state"))
-    log.run(S.latest_state_updates(payment_stream(spark, folder, "*.parquet")))
+    log.run(S.latest_state_updates(payment_stream(spark, folder, 1)))
     got = S.latest_state(log.current(["facility_id"]))
     known = ph.filter(F.col("facility_id").isNotNull() & F.col("period_end_date").isNotNull())
     expected = arrivals.latest_known(known).join(
@@ -49,10 +54,10 @@ def test_latest_state_is_batch_independent(spark, scratch):
 def test_restart_adds_nothing(spark, scratch):
     _, folder = staged(spark, scratch)
     first_log = ChangeLog(spark, os.path.join(scratch, "state"))
-    first_log.run(S.current_version_updates(payment_stream(spark, folder, "*.parquet")))
+    first_log.run(S.current_version_updates(payment_stream(spark, folder, 1)))
     first = S.default_entries(first_log.current(["facility_id", "period_end_date"])).collect()
     again_log = ChangeLog(spark, os.path.join(scratch, "state"))
-    again_log.run(S.current_version_updates(payment_stream(spark, folder, "*.parquet")))
+    again_log.run(S.current_version_updates(payment_stream(spark, folder, 1)))
     again = S.default_entries(again_log.current(["facility_id", "period_end_date"])).collect()
     assert_same_rows(first, again, "restart")
     assert len(first) > 0
@@ -61,7 +66,7 @@ def test_restart_adds_nothing(spark, scratch):
 def test_daily_arrivals_match_batch_counts(spark, scratch):
     ph, folder = staged(spark, scratch)
     log = ChangeLog(spark, os.path.join(scratch, "arrivals"))
-    log.run(S.daily_arrival_updates(payment_stream(spark, folder, "*.parquet")))
+    log.run(S.daily_arrival_updates(payment_stream(spark, folder, 1)))
     got = S.daily_arrivals(log.current(["window_start", "facility_id"]))
     expected = ph.groupBy(F.date_trunc("day", "reported_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -74,7 +79,7 @@ def test_daily_arrivals_match_batch_counts(spark, scratch):
 def test_period_watermark_within_bounds(spark, scratch):
     ph, folder = staged(spark, scratch)
     log = ChangeLog(spark, os.path.join(scratch, "watermark"))
-    log.run(S.period_watermark_updates(payment_stream(spark, folder, "*.parquet")))
+    log.run(S.period_watermark_updates(payment_stream(spark, folder, 1)))
     got = {r.period_month: r.accepted_rows for r in S.period_volumes(log.current(["event_time", "period_month"])).collect()}
     totals = {
         r[0]: r[1]
@@ -84,27 +89,34 @@ def test_period_watermark_within_bounds(spark, scratch):
         .collect()
     }
     assert got and all(0 < n <= totals[m] for m, n in got.items())
-    assert sum(got.values()) > 0.9 * sum(totals.values())
+    # Surely accepted: at most 35 days behind the newest period among rows that arrived strictly earlier.
+    sure, newest, latest = Counter(), date.min, []
+    dated = ph.filter(F.col("period_end_date").isNotNull()).select("reported_at", "period_end_date").collect()
+    for _, rows in groupby(sorted(dated), key=lambda r: r[0]):
+        latest = [r[1] for r in rows]
+        sure.update(d.replace(day=1) for d in latest if newest == date.min or d >= newest - timedelta(days=35))
+        newest = max([newest, *latest])
+    assert all(got.get(m, 0) >= n for m, n in sure.items())
 
 
 def test_incremental_merge_equals_batch_dedup(spark, scratch):
     ph, folder = staged(spark, scratch)
     path = os.path.join(scratch, "merge")
-    got = run_incremental_merge(spark, payment_stream(spark, folder, "*.parquet"), path)
+    got = run_incremental_merge(spark, payment_stream(spark, folder, 1), path)
     keyed = ph.filter(F.col("facility_id").isNotNull() & F.col("period_end_date").isNotNull())
     versions = keyed.dropDuplicates().groupBy("facility_id", "period_end_date").agg(F.count(F.lit(1)).alias("versions"))
     expected = survivors(keyed, PAYMENT_SPEC).join(versions, ["facility_id", "period_end_date"])
     assert_same_rows(got.collect(), expected.select(*got.columns).collect(), "merge")
     # Replaying the first file as a new arrival changes nothing.
     os.link(os.path.join(folder, "000.parquet"), os.path.join(folder, "900.parquet"))
-    replayed = run_incremental_merge(spark, payment_stream(spark, folder, "*.parquet"), path)
+    replayed = run_incremental_merge(spark, payment_stream(spark, folder, 1), path)
     assert_same_rows(replayed.collect(), expected.select(*got.columns).collect(), "replay")
 
 
 def test_default_entries_match_batch_over_several_batches(spark, scratch):
     ph, folder = staged(spark, scratch, parts=5)
     log = ChangeLog(spark, os.path.join(scratch, "entries"))
-    log.run(S.current_version_updates(payment_stream(spark, folder, "*.parquet")))
+    log.run(S.current_version_updates(payment_stream(spark, folder, 1)))
     got = S.default_entries(log.current(["facility_id", "period_end_date"])).collect()
     keyed = ph.filter(
         F.col("facility_id").isNotNull() & F.col("period_end_date").isNotNull() & F.col("days_past_due").isNotNull()
@@ -135,6 +147,32 @@ def test_merge_skips_rows_without_a_key(spark, scratch):
     for part in ("a", "b"):
         src = [f for f in os.listdir(os.path.join(folder, part)) if f.endswith(".parquet")][0]
         os.rename(os.path.join(folder, part, src), os.path.join(folder, f"{part}.parquet"))
-    got = run_incremental_merge(spark, payment_stream(spark, folder, "*.parquet"), os.path.join(scratch, "merge")).collect()
+    got = run_incremental_merge(spark, payment_stream(spark, folder, 1), os.path.join(scratch, "merge")).collect()
     periods = ph.filter(F.col("facility_id") == "F0000000002").select("period_end_date").distinct().count()
     assert len(got) == periods and {r.facility_id for r in got} == {"F0000000002"}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [S.streaming_latest_state, S.streaming_default_entries, S.streaming_daily_arrivals, S.streaming_period_watermark, incremental_payment_merge],
+)
+def test_a_folder_of_part_files_streams_like_one_file(spark, scratch, query):
+    source = os.path.join(data_root(), "sf0.001")
+    one, many = os.path.join(scratch, "one"), os.path.join(scratch, "many")
+    os.makedirs(one)
+    shutil.copy(os.path.join(source, "payment_history.parquet"), one)
+    # Part files in no order of arrival.
+    read_table(spark, source, "payment_history").repartition(4).write.parquet(os.path.join(many, "payment_history.parquet"))
+    expected = query(spark, one).collect()
+    assert expected
+    assert_same_rows(query(spark, many).collect(), expected, query.__name__)
+
+
+def test_unordered_small_batches_lose_no_daily_arrivals(spark, scratch):
+    ph = read_table(spark, os.path.join(data_root(), "sf0.001"), "payment_history")
+    folder = os.path.join(scratch, "parts")
+    ph.repartition(4).write.parquet(folder)
+    log = ChangeLog(spark, os.path.join(scratch, "log"))
+    log.run(S.daily_arrival_updates(payment_stream(spark, folder, files_per_trigger=1)))
+    total = S.daily_arrivals(log.current(["window_start", "facility_id"])).agg(F.sum("rows")).first()[0]
+    assert total == ph.count()
