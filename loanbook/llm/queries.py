@@ -39,8 +39,7 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     records = warc.mark_revisits(table(spark, root, "pages"), "page_id", "url", "html")
     folder = work_path(spark, "archives", uuid.uuid4().hex)
     index = stored(warc.write_bundles(records, folder, date="2024-01-01T00:00:00Z"))
-    bundles = index.select("bundle").distinct()
-    read = warc.read_bundles(bundles.repartition("bundle"))
+    read = warc.read_bundles(index)
     page = {"page_id": F.col("record_id").cast("long"), "refers_to": F.col("refers_to").cast("long")}
     return read.withColumns(page).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 

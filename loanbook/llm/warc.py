@@ -26,6 +26,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.shared import stored
+
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "record_id string, bundle string, frame int, offset long, length long"
 RECORD = "record_id string, record_type string, refers_to string, url string, payload_digest string, payload_bytes long, payload binary"
@@ -187,7 +189,7 @@ def _open(path: str):
 
 
 def read_bundles(bundles: DataFrame) -> DataFrame:
-    """Every record of the files named in column ``bundle``, read frame by frame."""
+    """Every record of the files named in column ``bundle``, each read once, frame by frame, in a task of its own."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -196,7 +198,9 @@ def read_bundles(bundles: DataFrame) -> DataFrame:
                     for place in seek_table(file):
                         yield pd.DataFrame(decode_records(_frame(file, *place)), columns=[c.split()[0] for c in RECORD.split(", ")])
 
-    return bundles.select("bundle").mapInPandas(read, RECORD)
+    paths = stored(bundles.select("bundle").distinct())
+    # A stated number of tasks: by their size, Spark would put all these short paths in one.
+    return paths.repartition(max(1, paths.count()), "bundle").mapInPandas(read, RECORD)
 
 
 def fetch_records(index: DataFrame) -> DataFrame:
