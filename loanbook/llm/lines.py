@@ -117,6 +117,7 @@ def drop_repeated_lines(
     seen = docs.select(*[c.alias(n) for n, c in key.items()], F.explode(suspects(F.col(text_col))).alias("line"))
     seen = stored(seen)
     common = seen.groupBy("line").agg(F.count("*").alias("n"), F.min("row_id").alias("owner")).filter(F.col("n") >= min_docs).drop("n")
+    common = stored(common)  # read back, the join shuffles both sides anew, so that Spark can split a very common line
     entry = F.struct("line", (F.lit(keep_first) & F.col("row_id").eqNullSafe(F.col("owner"))).alias("keep"))
     drops = seen.join(common, "line").groupBy("row_id", "row_text").agg(F.collect_set(entry).alias("drops"))
 
