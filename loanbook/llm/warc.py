@@ -31,6 +31,8 @@ from loanbook.llm.shared import stored
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "record_id string, bundle string, frame int, offset long, length long"
 RECORD = "record_id string, record_type string, refers_to string, url string, payload_digest string, payload_bytes long, payload binary"
+#: An extension field: the target holds line breaks, which no header may, and is percent-encoded throughout.
+ESCAPED = "X-Target-URI-Escaped"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -47,12 +49,15 @@ def mark_revisits(pages: DataFrame, id_col: str, url_col: str, payload_col: str,
     Of rows with equal payloads of at least ``min_bytes`` bytes, the one with the largest id
     is the response and the others revisit it. Rows without an id, and rows that repeat the
     largest id, are responses. A null payload counts as empty.
+
+    The digests that several rows share are stored first: the join that marks the revisits
+    then has few of them, and Spark can split a payload that very many rows have.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"payload_digest": payload_digest(F.col("payload")), "payload_bytes": F.octet_length("payload").cast("long")})
     shared = rows.filter(F.col("payload_bytes") >= min_bytes)
-    newest = shared.groupBy("payload_digest").agg(F.max("id").alias("newest"))
+    newest = stored(shared.groupBy("payload_digest").agg(F.max("id").alias("newest"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     revisit = (F.col("payload_bytes") >= min_bytes) & (F.col("id") < F.col("newest"))
     return rows.join(newest, "payload_digest", "left").select(
         F.col("id").cast("string").alias("record_id"),
@@ -79,7 +84,8 @@ def encode_record(row, date: str) -> bytes:
     block += row.payload if row.record_type == "response" else b""
     fields = {"WARC-Type": row.record_type, "WARC-Record-ID": _urn(row.record_id), "WARC-Date": date}
     if row.url is not None:
-        fields["WARC-Target-URI"] = quote(row.url, safe="/:?#[]@!$&'()*+,;=%~")
+        broken = "\r" in row.url or "\n" in row.url
+        fields |= {"WARC-Target-URI": quote(row.url), ESCAPED: "yes"} if broken else {"WARC-Target-URI": row.url}
     if row.record_type == "revisit":
         fields |= {"WARC-Refers-To": _urn(row.refers_to), "WARC-Profile": PROFILE}
     fields |= {
@@ -105,7 +111,9 @@ def decode_records(data: bytes) -> Iterator[tuple]:
         if payload is not None and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
             raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
         url = fields.get("WARC-Target-URI")
-        yield (_name(fields["WARC-Record-ID"]), fields["WARC-Type"], _name(fields.get("WARC-Refers-To")), url and unquote(url), digest, length, payload)
+        if ESCAPED in fields:
+            url = unquote(url)
+        yield (_name(fields["WARC-Record-ID"]), fields["WARC-Type"], _name(fields.get("WARC-Refers-To")), url, digest, length, payload)
         at = end + 4
 
 
