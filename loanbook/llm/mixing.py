@@ -7,7 +7,8 @@ and draws how many of each source go left without replacement, so every shard ge
 exact size and a random share of every source. A shard then takes the next blocks of each
 source's order, disjoint from all other shards, and shuffles them.
 
-Only per-source totals are gathered; documents meet in groups of 1/256 of a source.
+Only per-source totals are gathered; documents meet in cells of 1/65536 of a source, about
+half a gigabyte of a source of 30 TB.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.shared import WORD, bring_back, set_aside, stored
 
-BUCKETS = 256
+BUCKETS = 1 << 16
 
 
 def source_targets(totals: DataFrame, max_repeats: int) -> DataFrame:
@@ -138,26 +139,23 @@ def plan_mix(
     docs, names = set_aside(given, id_col, text_col, source_col)
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.withColumns({"size": size, "place": place, "bucket": F.pmod(F.shiftright(place, 32), F.lit(BUCKETS)).cast("int"), "source_key": F.col(source_col)})
-    parts = stored(rows.groupBy("source_key", "bucket").agg(F.sum("size").alias("words")).withColumnRenamed("source_key", "source"))
+    bucket = F.pmod(F.shiftright(place, 32), F.lit(BUCKETS)).cast("int")
+    rows = docs.withColumns({"size": size, "place": place, "cell": F.struct(F.col(source_col).alias("source"), bucket.alias("bucket"))})
+    cells = stored(rows.groupBy("cell").agg(F.sum("size").alias("words")))
 
-    sizes = F.map_from_entries(F.collect_list(F.struct("bucket", "words")))
-    totals = parts.groupBy("source").agg(F.sum("words").alias("source_size"), sizes.alias("by_bucket"))
+    totals = cells.groupBy(F.col("cell.source").alias("source")).agg(F.sum("words").alias("source_size"))
     totals = totals.join(weights.withColumnRenamed("source", "weighed"), F.col("source").eqNullSafe(F.col("weighed"))).drop("weighed")
     quotas = source_targets(totals, max_repeats).withColumn("goal", F.round("target").cast("long"))
     quotas = quotas.withColumn("quota", F.ceil(F.col("goal") / block_words).cast("long"))
     plan = split_quotas(quotas, shards, seed)
-    zero = F.lit(0).cast("long")
-    sums = F.aggregate(
-        F.sequence(F.lit(0), F.lit(BUCKETS - 1)),
-        F.array(zero),
-        lambda s, b: F.concat(s, F.array(F.element_at(s, -1) + F.coalesce(F.element_at("by_bucket", b), zero))),
-    )
-    plan = stored(plan.select(F.col("source").alias("planned"), "source_size", "target", "goal", sums.alias("starts"), "bounds"))
-
-    joined = rows.join(plan, F.col("source_key").eqNullSafe(F.col("planned")))
-    order = Window.partitionBy("source_key", "bucket").orderBy("place", id_col, "size")
-    joined = joined.withColumn("start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") + F.col("starts")[F.col("bucket")])
+    plan = stored(plan.select(F.col("source").alias("planned"), "source_size", "target", "goal", "bounds"))
+    ahead = Window.partitionBy("cell.source").orderBy("cell.bucket").rowsBetween(Window.unboundedPreceding, 0)
+    starts = stored(cells.select("cell", (F.sum("words").over(ahead) - F.col("words")).alias("cell_start")))
+
+    order = Window.partitionBy("cell").orderBy("place", id_col, "size").rowsBetween(Window.unboundedPreceding, 0)
+    joined = rows.withColumn("start", F.sum("size").over(order) - F.col("size")).join(starts, "cell")
+    joined = joined.withColumn("start", F.col("start") + F.col("cell_start"))
+    joined = joined.join(plan, F.col("cell.source").eqNullSafe(F.col("planned")))
 
     def take(copy: Column) -> Column:
         at = copy * F.col("source_size") + F.col("start")
@@ -166,7 +164,7 @@ def plan_mix(
         return F.struct(shard.alias("shard"), F.xxhash64(F.lit(seed), F.col("place"), copy).alias("position"), words.alias("words"))
 
     copies = F.filter(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda c: (F.col("size") > 0) & (c * F.col("source_size") + F.col("start") < F.col("goal")))
-    joined = joined.withColumn("draws", F.transform(copies, take)).drop("place", "bucket", "source_key", "planned", "goal", "starts", "bounds", "start")
+    joined = joined.withColumn("draws", F.transform(copies, take)).drop("place", "cell", "cell_start", "planned", "goal", "bounds", "start")
     return bring_back(joined, given, names)
 
 
