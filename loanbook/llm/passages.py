@@ -180,6 +180,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     windows = stored(rows.join(marks.filter(F.size("mixed") > 0).select("id", "mixed"), "id").mapInPandas(_mixed_windows(window), "window long, id long"))
     first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("window", "first")
+    first = stored(first)  # read back, so that Spark can split a window that very many documents have
     later = windows.join(first, "window").filter("id > first").groupBy("id").agg(F.collect_set("window").alias("hits"))
     none = F.lit(None)
     found = marks.filter(F.size("repeats") > 0).select("id", "repeats", none.cast("array<long>").alias("hits"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.shared import stored
+
 HEAD, TAIL = "<|im_start|>{role}\n", "<|im_end|>\n"
 
 
@@ -42,6 +44,7 @@ def format_preferences(
     turns = rows.groupBy("pair", "turn").agg(of("chosen"), of("rejected"))
 
     parting = turns.filter(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy("pair").agg(F.min("turn").alias("parting"))
+    parting = stored(parting)  # read back, so that Spark can split a conversation with very many turns
     shared = F.col("parting").isNull() | (F.col("turn") < F.col("parting"))
     part = lambda name, said: F.struct(F.lit(name).alias("part"), F.col(said).alias("said"))
     parts = F.when(shared, F.array(part("prompt", "chosen"))).otherwise(F.array(part("chosen", "chosen"), part("rejected", "rejected")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.shared import ascii_lower, bring_back, set_aside
+from loanbook.llm.shared import ascii_lower, bring_back, set_aside, stored
 
 PREFIX_DIGITS = 8
 
@@ -48,6 +48,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     found = expressions.join(rules, "prefix").filter("own = digest")
     rank = F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host"), F.col("rule_verdict") == "block")
     best = found.groupBy("judged").agg(F.max_by(F.struct(F.concat("rule_host", "rule_path").alias("rule"), F.col("rule_verdict").alias("verdict")), rank).alias("best"))
+    best = stored(best)  # read back, so that Spark can split a URL that very many pages have
     out, names = set_aside(pages, url_col)
     out = out.withColumns(host_and_path(F.col(url_col)))
     out = out.join(best, F.col(url_col) == F.col("judged"), "left")
