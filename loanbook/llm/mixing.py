@@ -149,6 +149,7 @@ def plan_mix(
     quotas = quotas.withColumn("quota", F.ceil(F.col("goal") / block_words).cast("long"))
     plan = split_quotas(quotas, shards, seed)
     plan = stored(plan.select(F.col("source").alias("planned"), "source_size", "target", "goal", "bounds"))
+    # At most BUCKETS short rows per source, whatever its size.
     ahead = Window.partitionBy("cell.source").orderBy("cell.bucket").rowsBetween(Window.unboundedPreceding, 0)
     starts = stored(cells.select("cell", (F.sum("words").over(ahead) - F.col("words")).alias("cell_start")))
 
