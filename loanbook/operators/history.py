@@ -9,7 +9,7 @@ period stretches the trailing windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.measures import (
@@ -237,22 +237,20 @@ def month_roll_rates(month_snapshots: DataFrame) -> DataFrame:
     """Bucket transitions between consecutive calendar months of each facility's reporting span.
 
     Every month from a facility's first to its last reported month is a state:
-    its bucket, or 'Missing' when no valid snapshot fell in it. A facility's
-    span lies inside the fixed calendar range of the data, so the months it
-    expands to are bounded per facility.
+    its bucket, or 'Missing' when no valid snapshot fell in it. Missing months are
+    counted from the gap between neighbouring snapshots, so no month is made up as a row.
     """
-    span = month_snapshots.groupBy("facility_id").agg(
-        F.min("period_month").alias("_first"), F.max("period_month").alias("_last")
-    )
-    months = span.select(
-        "facility_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("period_month")
-    )
-    states = months.join(month_snapshots.select("facility_id", "period_month", "dpd_bucket"), ["facility_id", "period_month"], "left")
     w = Window.partitionBy("facility_id").orderBy("period_month")
     state = F.coalesce(F.col("dpd_bucket"), F.lit(MISSING))
-    moves = states.select(F.lag(state).over(w).alias("from_state"), state.alias("to_state"))
-    counts = moves.filter(F.col("from_state").isNotNull()).groupBy("from_state", "to_state").agg(
-        F.count(F.lit(1)).alias("transitions")
-    )
+    gap = F.months_between("period_month", F.lag("period_month").over(w)).cast("int")
+    pairs = month_snapshots.select(F.lag(state).over(w).alias("before"), state.alias("now"), gap.alias("gap"))
+
+    def move(start: Column, end: Column, times: Column) -> Column:
+        return F.struct(start.alias("from_state"), end.alias("to_state"), times.alias("times"))
+
+    before, now, missing, once = F.col("before"), F.col("now"), F.lit(MISSING), F.lit(1)
+    through = F.array(move(before, missing, once), move(missing, missing, F.col("gap") - 2), move(missing, now, once))
+    moves = pairs.filter("gap is not null").select(F.inline(F.when(F.col("gap") == 1, F.array(move(before, now, once))).otherwise(through)))
+    counts = moves.filter("times > 0").groupBy("from_state", "to_state").agg(F.sum("times").alias("transitions"))
     # At most 36 state pairs remain, so this window is small whatever the input.
     return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_state")))
