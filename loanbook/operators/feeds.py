@@ -88,8 +88,8 @@ def typed_scan(split: DataFrame, schema: StructType) -> DataFrame:
     return split.select("file_name", "line_number", *cols)
 
 
-def parse_problems(split: DataFrame, schema: StructType) -> DataFrame:
-    """One row per problem: a wrong field count, or a non-empty typed field that parsed to NULL."""
+def line_problems(schema: StructType) -> Column:
+    """The problems of one line: a wrong field count, or non-empty typed fields that parsed to NULL."""
     problem = "struct<problem:string,column_name:string,raw_value:string>"
     found = [
         F.when(
@@ -104,8 +104,7 @@ def parse_problems(split: DataFrame, schema: StructType) -> DataFrame:
         found.append(
             F.when((raw != "") & _typed(raw, f.dataType).isNull(), F.struct(F.lit("bad_value"), F.lit(f.name), raw))
         )
-    problems = F.filter(F.array(*[x.cast(problem) for x in found]), lambda p: p.isNotNull())
-    return split.select("file_name", "line_number", F.inline(problems))
+    return F.filter(F.array(*[x.cast(problem) for x in found]), lambda p: p.isNotNull())
 
 
 def scans_of(split: DataFrame) -> dict[str, DataFrame]:
@@ -114,9 +113,9 @@ def scans_of(split: DataFrame) -> dict[str, DataFrame]:
 
 
 def errors_of(split: DataFrame) -> DataFrame:
-    """Problems of split accepted lines, every layout bound to its own schema."""
-    parts = [parse_problems(split.filter(F.col("layout") == name), s) for name, s in LAYOUTS.items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Problems of split accepted lines, one row each; one pass binds every line to its layout's schema."""
+    problems = F.coalesce(*[F.when(F.col("layout") == name, line_problems(schema)) for name, schema in LAYOUTS.items()])
+    return split.select("file_name", "line_number", F.inline(problems))
 
 
 def scans(lines: DataFrame, headers: DataFrame | None = None) -> dict[str, DataFrame]:
