@@ -11,7 +11,7 @@ from loanbook.functions.measures import delay_days
 from loanbook.operators import arrivals
 from loanbook.operators.dedup import survivors
 from loanbook.schema import PAYMENT_SPEC
-from loanbook.plans.merge import incremental_payment_merge, run_incremental_merge
+from loanbook.plans.merge import PaymentStateTable, incremental_payment_merge, run_incremental_merge
 from loanbook.sources.streams import ChangeLog, payment_stream
 from loanbook.sources.tables import read_table
 from loanbook.streaming import payments as S
@@ -176,3 +176,15 @@ def test_unordered_small_batches_lose_no_daily_arrivals(spark, scratch):
     log.run(S.daily_arrival_updates(payment_stream(spark, folder, files_per_trigger=1)))
     total = S.daily_arrivals(log.current(["window_start", "facility_id"])).agg(F.sum("rows")).first()[0]
     assert total == ph.count()
+
+
+def test_a_batch_leaves_other_months_untouched(spark, scratch):
+    ph = read_table(spark, os.path.join(data_root(), "sf0.001"), "payment_history")
+    ph = ph.filter(F.col("facility_id").isNotNull() & F.col("period_end_date").isNotNull())
+    newest = ph.agg(F.max(F.trunc("period_end_date", "month"))).first()[0]
+    table = PaymentStateTable(spark, os.path.join(scratch, "merge"))
+    table.merge(ph.filter(F.trunc("period_end_date", "month") < newest), 0)
+    before = table.current().count()
+    table.merge(ph.filter(F.trunc("period_end_date", "month") == newest), 1)
+    assert [d for d in os.listdir(os.path.join(table.path, "current", "v=1")) if d.startswith("bucket=")] == [f"bucket={12 * newest.year + newest.month}"]
+    assert table.current().count() == ph.select("facility_id", "period_end_date").distinct().count() > before
