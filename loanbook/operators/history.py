@@ -49,18 +49,21 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def facility_window(key: str = "facility_id", order: str = "period_end_date"):
-    return Window.partitionBy(key).orderBy(order)
+def facility_window(*keys: str, order: str = "period_end_date"):
+    return Window.partitionBy(*(keys or ("facility_id",))).orderBy(order)
 
 
-def with_rolling_features(payments: DataFrame, lag_rows: int = 3, ratio_rows: int = 3, max_rows: int = 6) -> DataFrame:
+def with_rolling_features(
+    payments: DataFrame, lag_rows: int = 3, ratio_rows: int = 3, max_rows: int = 6, keys: tuple[str, ...] = ("facility_id",)
+) -> DataFrame:
     """Adds bucket, payment ratio and trailing features to every valid history row.
 
     All features share one window ordering, so Spark computes them after a
     single shuffle and sort. ``is_latest`` marks each facility's last period
-    from the same sort (a following row does not exist).
+    from the same sort (a following row does not exist). ``keys`` name what one
+    history is, where a table holds several of a facility.
     """
-    w = facility_window()
+    w = facility_window(*keys)
     dpd = F.col("days_past_due")
     lagged = F.lag(dpd, lag_rows).over(w)
     return payments.select(
@@ -84,9 +87,11 @@ def latest_snapshot(valid_payments: DataFrame) -> DataFrame:
     return with_rolling_features(valid_payments).filter("is_latest").select(*SNAPSHOT_COLUMNS)
 
 
-def feature_table(snapshot: DataFrame, valid_facilities: DataFrame, valid_borrowers: DataFrame) -> DataFrame:
+def feature_table(snapshot: DataFrame, valid_facilities: DataFrame, valid_borrowers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Latest snapshot joined to its facility and borrower, with vintage and utilization.
 
+    Columns of ``snapshot`` that ``keep`` names come first.
+
     History is reduced to one row per facility before joining. Both parents
     are unique per key and grow with the data, so Spark chooses the join
     strategy from runtime sizes; the hot borrower's facilities are split by
@@ -108,7 +113,7 @@ def feature_table(snapshot: DataFrame, valid_facilities: DataFrame, valid_borrow
         vintage_months("period_end_date", "disbursement_date").alias("vintage_months"),
         utilization_ratio().alias("utilization_ratio"),
     )
-    return derived.select(*FEATURE_COLUMNS)
+    return derived.select(*keep, *FEATURE_COLUMNS)
 
 
 def labelled(features: DataFrame) -> DataFrame:
@@ -254,3 +259,49 @@ def month_roll_rates(month_snapshots: DataFrame) -> DataFrame:
     counts = moves.filter("times > 0").groupBy("from_state", "to_state").agg(F.sum("times").alias("transitions"))
     # At most 36 state pairs remain, so this window is small whatever the input.
     return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_state")))
+
+
+FLOWS = ("opening", "new_exposure", "returned_exposure", "increases", "decreases", "missing_exposure", "ended_exposure", "closing")
+
+
+def exposure_rollforward(month_snapshots: DataFrame) -> DataFrame:
+    """What changed the portfolio's exposure in each calendar month, from its opening to its closing balance.
+
+    A facility's month counts where it stands (new, returned, grown or shrunk) and in the
+    month after, which it opens and where it may be missing or ended. Months without any
+    snapshot between the first and the last one have zeros.
+    """
+    w = Window.partitionBy("facility_id").orderBy("period_month")
+    month, balance = F.col("period_month"), F.col("outstanding_exposure")
+    rows = month_snapshots.select(
+        month,
+        balance.alias("balance"),
+        F.months_between(month, F.lag(month).over(w)).cast("int").alias("since"),
+        (balance - F.lag(balance).over(w)).alias("rise"),
+        F.months_between(F.lead(month).over(w), month).cast("int").alias("until"),
+    )
+
+    def entry(at: Column, present: int, **amounts: Column) -> Column:
+        flows = [F.coalesce(amounts.get(name, F.lit(0.0)), F.lit(0.0)).alias(name) for name in FLOWS]
+        return F.struct(at.alias("period_month"), F.lit(present).alias("present"), *flows)
+
+    balance, since, rise, until = (F.col(c) for c in ("balance", "since", "rise", "until"))
+    here = entry(
+        month,
+        1,
+        closing=balance,
+        new_exposure=F.when(since.isNull(), balance),
+        returned_exposure=F.when(since > 1, balance),
+        increases=F.when((since == 1) & (rise > 0), rise),
+        decreases=F.when((since == 1) & (rise < 0), -rise),
+    )
+    after = entry(
+        F.add_months(month, 1), 0, opening=balance, missing_exposure=F.when(until > 1, balance), ended_exposure=F.when(until.isNull(), balance)
+    )
+    months = rows.select(F.inline(F.array(here, after))).groupBy("period_month").agg(F.sum("present").alias("present"), *[F.sum(c).alias(c) for c in FLOWS])
+    # One row per calendar month reaches this window.
+    later = months.withColumn("following", F.lead("period_month").over(Window.orderBy("period_month")))
+    later = later.filter((F.col("present") > 0) | F.col("following").isNotNull())
+    until_next = F.sequence(month, F.coalesce(F.add_months("following", -1), month), F.expr("interval 1 month"))
+    filled = later.withColumn("m", F.explode(until_next))
+    return filled.select(F.col("m").alias("period_month"), *[F.when(F.col("m") == month, F.col(c)).otherwise(0.0).alias(c) for c in FLOWS])

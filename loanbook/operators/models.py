@@ -32,9 +32,13 @@ def with_holdout(features: DataFrame) -> DataFrame:
 
 def model_rows(features: DataFrame) -> DataFrame:
     """Feature rows with the proxy label, the held-out flag and numerics as doubles."""
-    out = with_holdout(labelled(features))
-    return out.select(
-        *[c for c in out.columns if c not in NUMERIC_COLUMNS],
+    return double_numerics(with_holdout(labelled(features)))
+
+
+def double_numerics(rows: DataFrame) -> DataFrame:
+    """``rows`` with the numeric predictors as doubles, last."""
+    return rows.select(
+        *[c for c in rows.columns if c not in NUMERIC_COLUMNS],
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_COLUMNS],
     )
 
@@ -73,6 +77,11 @@ def fit_encoding(training: DataFrame) -> PipelineModel:
     return Pipeline(stages=encoding_stages()).fit(training)
 
 
+def fit_classifier(training: DataFrame, classifier) -> PipelineModel:
+    """The encoding and ``classifier`` fitted on ``training``, as one model that can be saved."""
+    return Pipeline(stages=[*encoding_stages(), classifier]).fit(training)
+
+
 def feature_vectors(rows: DataFrame, encoding: PipelineModel) -> DataFrame:
     """facility_id, is_holdout and the model input as an array of doubles."""
     return encoding.transform(rows).select("facility_id", "is_holdout", vector_to_array("features").alias("features"))

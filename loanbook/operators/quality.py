@@ -72,6 +72,11 @@ def annotate(survivors: DataFrame, spec: TableSpec, checks: list[tuple[str, Colu
     return survivors.select(*spec.columns, _reasons(checks).alias("reject_reasons"))
 
 
+def passes(checks: list[tuple[str, Column]]) -> Column:
+    """Whether a row fails none of ``checks``."""
+    return F.size(_reasons(checks)) == 0
+
+
 def valid_rows(annotated: DataFrame) -> DataFrame:
     return annotated.filter(F.size("reject_reasons") == 0).drop("reject_reasons")
 
@@ -277,3 +282,42 @@ def reference_breaks(p: Portfolio) -> DataFrame:
     return reference_break("facilities", p.facilities, "borrower_id", p.borrowers, "borrower_id").unionByName(
         reference_break("payment_history", p.payments, "facility_id", p.facilities, "facility_id")
     )
+
+
+def file_lineage(payments: DataFrame, checked: DataFrame) -> DataFrame:
+    """What became of each feed file's rows: superseded, quarantined, valid, or a facility's latest snapshot.
+
+    ``checked`` holds the deduplicated ``payments`` with their reject reasons.
+    """
+    good = F.size("reject_reasons") == 0
+    fates = checked.groupBy("facility_id", "source_file").agg(
+        F.count_if(~good).alias("quarantined_rows"), F.count_if(good).alias("valid_rows"), F.max(F.when(good, F.col("period_end_date"))).alias("last")
+    )
+    # At most one row per period of a facility reaches this window.
+    newest = F.max("last").over(Window.partitionBy("facility_id"))
+    fates = fates.select("source_file", "quarantined_rows", "valid_rows", F.when(F.col("last") == newest, 1).otherwise(0).alias("current_rows"))
+    counted = ("quarantined_rows", "valid_rows", "current_rows")
+    fates = fates.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in counted])
+    received = payments.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("received_rows"), F.min("reported_at").alias("first_reported_at"), F.max("reported_at").alias("last_reported_at")
+    )
+    both = received.unionByName(fates, allowMissingColumns=True).groupBy("source_file")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("received_rows", *counted)]
+    out = both.agg(*sums, F.min("first_reported_at").alias("first_reported_at"), F.max("last_reported_at").alias("last_reported_at"))
+    superseded = F.col("received_rows") - F.col("quarantined_rows") - F.col("valid_rows")
+    return out.select(
+        "source_file", "received_rows", superseded.alias("superseded_rows"), *counted, "first_reported_at", "last_reported_at"
+    )
+
+
+def misspelt_borrowers(facilities: DataFrame, borrowers: DataFrame, valid_borrowers: DataFrame) -> DataFrame:
+    """Quarantined facilities whose only fault is the case or outer spaces of their borrower_id.
+
+    ``facilities`` carry their reject reasons. The id must match no received borrower as it is,
+    and exactly one valid borrower once both are trimmed and upper-cased; that id is ``borrower_id``.
+    """
+    broken = facilities.filter((F.array_join("reject_reasons", ",") == "borrower_unknown") & F.col("borrower_id").isNotNull())
+    broken = broken.join(borrowers.select("borrower_id"), "borrower_id", "left_anti")
+    broken = broken.select("facility_id", F.col("borrower_id").alias("received_borrower_id"), _normalized(F.col("borrower_id")).alias("_id"))
+    known = valid_borrowers.groupBy(_normalized(F.col("borrower_id")).alias("_id")).agg(F.min("borrower_id").alias("borrower_id"), F.count("*").alias("_n"))
+    return broken.join(known.filter("_n = 1"), "_id").select("facility_id", "received_borrower_id", "borrower_id")

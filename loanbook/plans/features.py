@@ -95,6 +95,11 @@ def month_roll_rates(spark: SparkSession, root: str) -> DataFrame:
     return history.month_roll_rates(facility_month_snapshot(spark, root))
 
 
+def exposure_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's change in exposure by new, returning, growing, shrinking, missing and ended facilities."""
+    return history.exposure_rollforward(facility_month_snapshot(spark, root))
+
+
 def bucket_exposure_profile(spark: SparkSession, root: str) -> DataFrame:
     """How much outstanding exposure sits in each delinquency bucket."""
     return reports.bucket_exposure_profile(build_features(spark, root))
@@ -299,6 +304,29 @@ moves AS (
 SELECT from_state, to_state, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_state) AS share
 FROM moves WHERE from_state IS NOT NULL GROUP BY from_state, to_state
 """
+EXPOSURE_ROLLFORWARD_SQL = VALIDATION_CTES + """,
+ms AS (
+  SELECT facility_id, date_trunc('month', period_end_date)::DATE AS m, arg_max(outstanding_exposure, period_end_date) AS x
+  FROM vp GROUP BY ALL
+),
+months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS m FROM ms),
+span AS (SELECT facility_id, min(m) AS first_month, max(m) AS last_month FROM ms GROUP BY facility_id),
+paired AS (
+  SELECT months.m, s.first_month, s.last_month, now.x AS now, before.x AS before
+  FROM months CROSS JOIN span s
+  LEFT JOIN ms now ON now.facility_id = s.facility_id AND now.m = months.m
+  LEFT JOIN ms before ON before.facility_id = s.facility_id AND before.m = months.m - INTERVAL 1 MONTH
+)
+SELECT m AS period_month, coalesce(sum(before), 0) AS opening,
+  coalesce(sum(now) FILTER (before IS NULL AND m = first_month), 0) AS new_exposure,
+  coalesce(sum(now) FILTER (before IS NULL AND m > first_month), 0) AS returned_exposure,
+  coalesce(sum(now - before) FILTER (now > before), 0) AS increases,
+  coalesce(sum(before - now) FILTER (now < before), 0) AS decreases,
+  coalesce(sum(before) FILTER (now IS NULL AND m < last_month), 0) AS missing_exposure,
+  coalesce(sum(before) FILTER (now IS NULL AND m > last_month), 0) AS ended_exposure,
+  coalesce(sum(now), 0) AS closing
+FROM paired GROUP BY m
+"""
 ROLL_RATE_MATRIX_SQL = FEATURE_CTES + """,
 moves AS (
   SELECT lag(dpd_bucket) OVER (PARTITION BY facility_id ORDER BY period_end_date) AS from_bucket,
