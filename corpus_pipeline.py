@@ -30,8 +30,8 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that ten documents or more share."""
-    return apart(docs, ["doc_id", "text"], lines.drop_repeated_lines)
+    """Documents without repeats of the lines that ten or more share; the first document with such a line keeps it."""
+    return apart(docs, ["doc_id", "text"], lambda rows: lines.drop_repeated_lines(rows, keep_first=True))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
