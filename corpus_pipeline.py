@@ -25,8 +25,9 @@ def apart(docs: DataFrame, used: list[str], operator: Callable[[DataFrame], Data
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with an identifiable language; null texts and texts without a letter go."""
-    return apart(docs, ["text", "lang"], lambda rows: language.identify_languages(rows, rows).filter(F.col("lang_pred") != language.UNKNOWN))
+    """Documents that can have a language, labelled or not; null texts and texts without a letter go."""
+    can_have = (F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return apart(docs, ["text", "lang"], lambda rows: language.identify_languages(rows, rows).filter(can_have))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
