@@ -35,14 +35,14 @@ def _joined(words: list[bytes]) -> str:
 
 
 @lru_cache(maxsize=2)
-def automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.Automaton:
-    """Patterns are the windows of all items; each leads to its word count and the items that have it."""
+def automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocorasick.Automaton:
+    """Patterns are the windows of all items; each leads to its word count and the ids of items that have it."""
     owners: dict[str, tuple[int, set]] = {}
     for item, text in items:
         words = normal_words(text)
         for i in range(max(1, len(words) - window + 1) if words else 0):
             part = words[i : i + window]
-            owners.setdefault(_joined(part), (len(part), set()))[1].add(item)
+            owners.setdefault(_joined(part), (len(part), set()))[1].update(() if item is None else (item,))
     found = ahocorasick.Automaton()
     for pattern, owner in owners.items():
         found.add_word(pattern, owner)
@@ -88,22 +88,23 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     A window is ``window`` consecutive words of an item; an item of fewer words, but not
     none, is one window. ``n_hit`` counts the words inside any occurrence of a window, and
     ``spans`` are character ranges of the original text. Items are named by their id as a
-    string. Items without an id or without words are never found; a null text has no words.
+    string; those without an id count in ``n_hit`` and ``spans`` only. Items without words are
+    never found; a null text has no words.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).dropna()
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).dropna(subset=["text"])
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = total // max_bytes + 1
     docs = docs.withColumn("found", F.lit(None).cast(f"struct<{FOUND}>"))
     for number in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
-        known = tuple(sorted(tuple(r) for r in part.collect()))
+        known = tuple(sorted((tuple(r) for r in part.collect()), key=lambda r: (r[0] is None, r)))
         docs = docs.withColumn("found", _scanner(known, window)(F.col(text_col), F.col("found.items"), F.col("found.runs")))
         if passes > 1:
             docs = stored(docs)
     return docs
 
 
-def _scanner(known: tuple[tuple[str, str], ...], window: int):
+def _scanner(known: tuple[tuple[str | None, str], ...], window: int):
     @F.pandas_udf(FOUND)
     def found(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         patterns = automaton(known, window)

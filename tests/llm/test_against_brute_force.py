@@ -145,15 +145,14 @@ def test_benchmark_overlap(spark, corpus, docs):
     for r in queries.table(spark, corpus, "benchmark").collect():
         w = normal(r.text)
         for i in range(max(1, len(w) - 9) if w else 0):
-            if r.item_id is not None:
-                owners[tuple(w[i : i + 10])].add(str(r.item_id))
+            owners[tuple(w[i : i + 10])].update([] if r.item_id is None else [str(r.item_id)])
     sizes = {len(k) for k in owners}
     expected = []
     for d, t, _ in docs:
         w, hit, items = normal(t), set(), set()
         for n in sizes:
             for i in range(len(w) - n + 1):
-                if found := owners.get(tuple(w[i : i + n])):
+                if (found := owners.get(tuple(w[i : i + n]))) is not None:
                     hit.update(range(i, i + n))
                     items |= found
         expected.append((d, len(w), len(hit), len(items), sha(",".join(sorted(items))), bool(hit)))
