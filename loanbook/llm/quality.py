@@ -3,7 +3,8 @@
 Each rule looks at one measure of a text and votes for quality, against it, or abstains.
 No labels are needed: expectation-maximisation estimates how accurate each rule is from how
 the rules agree, and the votes, weighed by accuracy, give a document's probability of being
-of quality. One weak sign does not reject a text, as it would if all rules had to pass.
+of quality. How much a vote against weighs depends on the corpus: where good texts pass nearly
+every rule, a single one outweighs all votes for, and the result is as if all rules had to pass.
 
 Everything runs as DataFrame expressions. The estimation works on the counts of distinct
 vote patterns, of which there are at most 3 to the number of rules.
