@@ -1,18 +1,18 @@
 """The corpus operators applied to the tables of a folder, each over its whole table.
 
 Every function takes (spark, root); ``root`` holds ``documents.parquet`` (doc_id, text,
-lang, source), ``pages.parquet`` (page_id, url, html) and ``benchmark.parquet`` (item_id,
-text).
+lang, source), ``pages.parquet`` (page_id, url, html), ``benchmark.parquet`` (item_id, text) and
+``labels.parquet`` (doc_id, quality).
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm import decontaminate, language, lines, mixing, passages, quality, simhash, urls, warc
+from loanbook.llm import decontaminate, language, lines, mixing, passages, quality, rules, simhash, urls, warc
 from loanbook.llm.shared import stored
 from loanbook.session import work_path
 
@@ -70,12 +70,16 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return urls.judge_urls(table(spark, root, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from training: a third of all ids, and rows without one."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
+
+
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's language, learned from two thirds of the labelled documents."""
     docs = table(spark, root, "documents").select("doc_id", "text", "lang")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
-    found = language.identify_languages(docs.select("doc_id", "text"), docs.filter(~held_out))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = language.identify_languages(docs.select("doc_id", "text"), docs.filter(~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -96,6 +100,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *quality.MEASURES, "base_failed", "kept", "quality")
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality by learned rules, from two thirds of the labelled documents."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    labelled = docs.filter(~held_out()).join(table(spark, root, "labels").select("doc_id", "quality"), "doc_id")
+    found = rules.score_by_rules(docs, labelled)
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Which documents contain passages of benchmark items, and how many words they cover."""
     found = decontaminate.find_benchmark(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))

@@ -194,3 +194,14 @@ def test_predicted_languages(spark, corpus):
     truth = queries.table(spark, corpus, "documents").select("doc_id", "lang", "text")
     both = found.join(truth, "doc_id").filter("held_out and lang is not null and length(text) >= 40").select("lang", "lang_pred").collect()
     assert sum(r.lang == r.lang_pred for r in both) >= 0.97 * len(both) > 0
+
+
+def test_quality_scores(spark, corpus, docs):
+    found = queries.quality_scores(spark, corpus)
+    rows = found.collect()
+    assert sorted((str(r.doc_id) for r in rows)) == sorted(str(d) for d, _, _ in docs)
+    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
+    labels = {r.doc_id: r.quality for r in queries.table(spark, corpus, "labels").collect() if r.quality is not None}
+    both = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]
+    assert sum(a == b for a, b in both) >= 0.95 * len(both) > 0
+    assert sum(b == 0 for a, b in both if a == 0) >= 0.8 * sum(a == 0 for a, _ in both)
