@@ -103,8 +103,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality by learned rules, from two thirds of the labelled documents."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    labelled = docs.filter(~held_out()).join(table(spark, root, "labels").select("doc_id", "quality"), "doc_id")
-    found = rules.score_by_rules(docs, labelled)
+    found = rules.score_by_rules(docs, table(spark, root, "labels").filter(~held_out()))
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

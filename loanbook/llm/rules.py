@@ -84,16 +84,20 @@ def paths(model: GBTClassificationModel, names: list[str]) -> list[Rule]:
     return list(found)
 
 
-def learn(labelled: DataFrame, text_col: str, label_col: str, trees: int, depth: int, penalty: float, max_rows: int, seed: int = 0) -> RuleEnsemble:
-    """Rules for label 1 against 0, from about ``max_rows`` rows of ``labelled`` (all, if fewer)."""
-    known = labelled.filter(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    total, mean = known.agg(F.count("*"), F.avg("label")).first()
+def learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, trees: int, depth: int, penalty: float, max_rows: int, seed: int = 0) -> RuleEnsemble:
+    """Rules for label 1 against 0, from the texts of about ``max_rows`` ids in ``labels`` (all, if fewer)."""
+    known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+    chance = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) < int((1 << 30) * min(1, max_rows / max(1, known.count())))
+    picked = known.filter(chance).groupBy("id").agg(F.min("label").alias("label"))
+    measures = statistics(F.col("text"))
+    # The picked labels are few, so they go to the texts: no text is shuffled.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "id").select("id", "label", *[c.alias(n) for n, c in measures.items()])
+    sample = rows.groupBy("id").agg(F.min(F.struct("label", *measures)).alias("row")).select("id", "row.*")
+    # One file of short rows, so that equal inputs give equal rules.
+    sample = stored(sample.repartition(1).sortWithinPartitions("id"))
+    total, mean = sample.agg(F.count("*"), F.avg("label")).first()
     if not total or mean in (0, 1):
         return RuleEnsemble((), 0.0 if not total else math.copysign(40, mean - 0.5))
-    chance = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) < int((1 << 30) * min(1, max_rows / total))
-    measures = statistics(F.col("text"))
-    # A bounded sample of short rows: one file, so that equal inputs give equal rules.
-    sample = stored(known.filter(chance).select(F.xxhash64("text").alias("at"), "label", *[c.alias(n) for n, c in measures.items()]).repartition(1).sortWithinPartitions("at", "label"))
 
     vectors = VectorAssembler(inputCols=list(measures), outputCol="features").transform(sample).coalesce(1).cache()
     proposed = paths(GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=256, seed=seed).fit(vectors), list(measures))
@@ -108,7 +112,8 @@ def learn(labelled: DataFrame, text_col: str, label_col: str, trees: int, depth:
 
 def score_by_rules(
     docs: DataFrame,
-    labelled: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
     trees: int = 12,
@@ -118,11 +123,12 @@ def score_by_rules(
 ) -> DataFrame:
     """``docs`` with ``score``: how likely label 1 is for each text, 0 to 1.
 
-    Rules are learned from the texts of ``labelled`` with label 0 or 1, about ``max_rows`` of
-    them, and see nothing but the text. Null and empty texts are scored like any other. With
-    one label only every score is next to that label; with none it is 0.5.
+    ``labels`` names documents by id, with label 0 or 1; other labels and null ids are ignored.
+    Rules are learned from the texts of about ``max_rows`` of them and see nothing but the text;
+    an id that repeats counts once. Null and empty texts are scored like any other. With one
+    label only every score is next to that label; with none it is 0.5.
     """
-    ensemble = learn(labelled, text_col, label_col, trees, depth, penalty, max_rows)
+    ensemble = learn(docs, labels, id_col, text_col, label_col, trees, depth, penalty, max_rows)
     rows, names = set_aside(docs, text_col)
     measures = statistics(F.col(text_col))
     scored = rows.withColumns(measures).withColumn("score", ensemble.score()).drop(*measures)

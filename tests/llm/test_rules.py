@@ -20,9 +20,10 @@ def docs(spark):
 
 
 def test_scores_follow_the_rules(docs):
-    ensemble = rules.learn(docs, "text", "quality", trees=4, depth=3, penalty=1e-3, max_rows=1000)
+    fit = {"label_col": "quality", "trees": 4, "depth": 3, "penalty": 1e-3, "max_rows": 1000}
+    ensemble = rules.learn(docs, docs, "doc_id", "text", **fit)
     assert 0 < len(ensemble.rules) < 40
-    assert ensemble == rules.learn(docs.repartition(5), "text", "quality", trees=4, depth=3, penalty=1e-3, max_rows=1000)
+    assert ensemble == rules.learn(docs.repartition(5), docs, "doc_id", "text", **fit)
     measured = docs.drop("score", "symbols").withColumns(rules.statistics(F.col("text"))).withColumn("score", ensemble.score())
     for row in measured.collect():
         odds = ensemble.base + sum(w for r, w in ensemble.rules if all(low < row[n] <= high for n, low, high in r.bounds))
