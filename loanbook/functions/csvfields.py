@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line lies outside quotes.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 INT_PATTERN = r"^[+-]?\d+$"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
@@ -30,8 +28,15 @@ def strip_bom(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of fields: split on commas outside double quotes, enclosing quotes removed."""
-    return F.transform(F.split(strip_cr(line), FIELD_SEPARATOR, -1), unquote)
+    """Array of fields: split on commas outside double quotes, enclosing quotes removed.
+
+    A comma lies outside quotes if an even number of them follows, so the parts between quotes
+    are looked at from the last. Their separators become newlines, which no line contains. The
+    work grows in step with the line, however many quotes it has.
+    """
+    from_last = F.reverse(F.split(strip_cr(line), '"', -1))
+    marked = F.transform(from_last, lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", "\n")).otherwise(part))
+    return F.transform(F.split(F.array_join(F.reverse(marked), '"'), "\n", -1), unquote)
 
 
 def unquote(f: Column) -> Column:

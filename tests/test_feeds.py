@@ -109,3 +109,20 @@ def test_ingest_loads_each_file_once(spark, scratch):
     third = {r.layout: r for r in run_feed_ingest(spark, more, scratch).collect()}
     assert (third["transactions"].files, third["transactions"].typed_rows) == (2, 2)
     assert FeedStore(spark, scratch).typed("transactions").count() == 2
+
+
+def test_lines_with_very_many_quotes_are_problems(spark):
+    fields = 100_000
+    made_up = [
+        ",".join(['"a,b"'] * fields),
+        '"' + ",".join(['a"b'] * fields),  # the last quote never closes
+        '"' * fields,
+        'B1,"Retail, Online",Prime,5,' + "9" * fields + ",2020-02-29",
+    ]
+    name = "inbound/borrowers/2024-01-01/long.csv"
+    rows = [(name, 1, B_HEADER), *((name, n, line) for n, line in enumerate(made_up, 2))]
+    df = spark.createDataFrame(rows, FEED_LINES)
+    problems = sorted((r.line_number, r.problem, r.column_name) for r in feeds.parse_errors(df).collect() if r.problem == "field_count" or r.line_number == 5)
+    assert problems == [(2, "field_count", None), (3, "field_count", None), (4, "field_count", None), (5, "bad_value", "years_in_business")]
+    typed = {r.line_number: r for r in feeds.scans(df)["borrowers"].collect()}
+    assert typed[2].borrower_id == "a,b" and typed[5].industry == "Retail, Online" and typed[5].annual_revenue == 5
