@@ -31,8 +31,13 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without repeats of the lines that ten or more share; the first document with such a line keeps it."""
-    return apart(docs, ["doc_id", "text"], lambda rows: lines.drop_repeated_lines(rows, keep_first=True))
+    """Documents without repeats of the lines that ten or more share; the first document with such a line keeps it.
+
+    Lines under 16 characters stay: what many documents have there is a word or two of their own
+    text. A document that has only such lines left is a copy of others, and goes.
+    """
+    own = F.expr("n_dropped = 0") | F.col("text").rlike(r"[^\n]{16}")
+    return apart(docs, ["doc_id", "text"], lambda rows: lines.drop_repeated_lines(rows, min_chars=16, keep_first=True).filter(own))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

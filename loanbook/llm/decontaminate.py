@@ -2,16 +2,15 @@
 
 Texts are normalised to lower-case words, and every run of ``window`` benchmark words is a
 pattern. One scan of a document finds all patterns; word offsets map matches back to the
-original text. The automaton holds at most ``max_bytes`` of benchmark text. A larger
-benchmark is scanned for in several passes, so that no executor holds more than that.
+original text. The automaton reads word numbers, not letters, so it has at most one node per
+word of a pattern. A benchmark whose automaton would exceed ``max_bytes`` is scanned for in
+several passes, so that no task holds more than that.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
@@ -29,25 +28,25 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLD).split()
 
 
-def _joined(words: list[bytes]) -> str:
-    """Words between single spaces, one character per byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
+#: Memory of an automaton node, and of a word's number and owners.
+NODE_BYTES, WORD_BYTES = 60, 300
+Patterns = tuple[dict[bytes, int], ahocorasick.Automaton]
 
 
 @lru_cache(maxsize=2)
-def automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocorasick.Automaton:
-    """Patterns are the windows of all items; each leads to its word count and the ids of items that have it."""
-    owners: dict[str, tuple[int, set]] = {}
+def automaton(items: tuple[tuple[str | None, str], ...], window: int) -> Patterns:
+    """Word numbers, and the windows of all items as patterns; each leads to its word count and the ids of items that have it."""
+    numbers: dict[bytes, int] = {}
+    found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for item, text in items:
-        words = normal_words(text)
+        words = [numbers.setdefault(w, len(numbers) + 1) for w in normal_words(text)]
+        alone = min(len(words), window), () if item is None else (item,)
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[i : i + window]
-            owners.setdefault(_joined(part), (len(part), set()))[1].update(() if item is None else (item,))
-    found = ahocorasick.Automaton()
-    for pattern, owner in owners.items():
-        found.add_word(pattern, owner)
+            pattern = tuple(words[i : i + window])
+            size, owners = found.get(pattern, alone)
+            found.add_word(pattern, alone if owners == alone[1] else (size, tuple({*owners, *alone[1]})))
     found.make_automaton()
-    return found
+    return numbers, found
 
 
 def original_spans(text: str, runs: list[tuple[int, int]]) -> list[dict]:
@@ -61,17 +60,14 @@ def original_spans(text: str, runs: list[tuple[int, int]]) -> list[dict]:
     return [{"start": len(data[: places[a][0]].decode()), "end": len(data[: places[b - 1][1]].decode())} for a, b in runs]
 
 
-def scan(text: str | None, patterns: ahocorasick.Automaton, items: list[str] = (), runs: list[dict] = ()) -> tuple:
+def scan(text: str | None, patterns: Patterns, items: list[str] = (), runs: list[dict] = ()) -> tuple:
     """The fields of ``FOUND`` for one text; ``items`` and ``runs`` are what earlier passes found."""
-    words = normal_words(text)
-    matches = list(patterns.iter(_joined(words))) if words and len(patterns) else []
-    starts = [0, *accumulate(len(w) + 1 for w in words)] if matches else []
+    words, (numbers, found) = normal_words(text), patterns
     covered = [(r["first"], r["last"]) for r in runs]
     known = set(items)
-    for end, (size, owners) in matches:
-        last = bisect_right(starts, end - 1)
-        covered.append((last - size, last))
-        known |= owners
+    for last, (size, owners) in found.iter(tuple(numbers.get(w, 0) for w in words)) if words and len(found) else ():
+        covered.append((last + 1 - size, last + 1))
+        known.update(owners)
     merged: list[list[int]] = []
     for first, last in sorted(covered):
         if merged and first <= merged[-1][1]:
@@ -82,18 +78,20 @@ def scan(text: str | None, patterns: ahocorasick.Automaton, items: list[str] = (
     return len(words), sum(b - a for a, b in merged), sorted(known), [{"first": a, "last": b} for a, b in merged], spans
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", window: int = 10, max_bytes: int = 1 << 24) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", window: int = 10, max_bytes: int = 1 << 28) -> DataFrame:
     """``docs`` with ``found``: n_words, n_hit, the ``items`` found and the ``spans`` they cover.
 
     A window is ``window`` consecutive words of an item; an item of fewer words, but not
     none, is one window. ``n_hit`` counts the words inside any occurrence of a window, and
     ``spans`` are character ranges of the original text. Items are named by their id as a
     string; those without an id count in ``n_hit`` and ``spans`` only. Items without words are
-    never found; a null text has no words.
+    never found; a null text has no words. A column named ``found`` is replaced. A task's
+    automaton takes up to ``max_bytes``, enough for about two megabytes of items with windows of
+    ten words. Each further pass reads and stores the documents once more.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).dropna(subset=["text"])
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    passes = total // max_bytes + 1
+    total = items.agg(F.coalesce(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))), F.lit(0))).first()[0]
+    passes = total * (WORD_BYTES + window * NODE_BYTES) // max_bytes + 1
     docs = docs.withColumn("found", F.lit(None).cast(f"struct<{FOUND}>"))
     for number in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)

@@ -1,9 +1,11 @@
 """Removes lines that many documents repeat, such as menus, notices and licence texts.
 
-Two Bloom filters of fixed size hold the hashes of lines seen in one document and in two.
-Most lines of a corpus occur once, so they never leave their task: only lines that the
-second filter suspects are shuffled, under a 128-bit digest, for the exact count. A filter
-that is too small for a corpus only raises more suspicions; results stay the same.
+Two Bloom filters hold the hashes of lines seen in one document and in two. Most lines of a
+corpus occur once, so they never leave their task: only lines that the second filter suspects
+are shuffled, under a 128-bit digest, for the exact count. The filters grow with the number of
+lines, at eight bits or more for each, and then suspect one in twenty wrongly. ``max_filter_bits``
+bounds what a task holds. Where it leaves fewer than five bits for each line (beyond 200 million
+lines, as set), ever more lines are shuffled, at 16 bytes each; results stay the same.
 """
 
 from __future__ import annotations
@@ -50,7 +52,14 @@ def _bit(places: np.ndarray) -> np.ndarray:
     return np.uint8(1) << (places & np.uint64(7)).astype(np.uint8)
 
 
-def twice_seen(docs: DataFrame, text_col: str, min_chars: int, bits: int, tasks: int) -> np.ndarray:
+def filter_size(docs: DataFrame, text_col: str, most: int) -> int:
+    """Filter bits for the lines of ``docs``: a power of two, ``most`` at the highest."""
+    breaks = F.length(text_col) - F.length(F.translate(text_col, "\n", ""))
+    lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    return min(most, max(1 << 16, 1 << (8 * lines - 1).bit_length()))
+
+
+def twice_seen(docs: DataFrame, text_col: str, min_chars: int, bits: int) -> np.ndarray:
     """The filter of line keys that occur in two documents or more, as packed bits."""
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,7 +84,7 @@ def twice_seen(docs: DataFrame, text_col: str, min_chars: int, bits: int, tasks:
                 once |= seen
         yield pd.DataFrame({"part": list(total), "twice": [t[1].tobytes() for t in total.values()]})
 
-    filters = docs.select(F.col(text_col).alias("text")).coalesce(tasks).mapInPandas(fill, "part int, once binary, twice binary")
+    filters = docs.select(F.col(text_col).alias("text")).mapInPandas(fill, "part int, once binary, twice binary")
     merged = filters.repartition(PARTS, "part").mapInPandas(merge, "part int, twice binary").collect()
     found = {r["part"]: r["twice"] for r in merged}
     return np.frombuffer(b"".join(bytes(found.get(i, bytes(bits // 8 // PARTS))) for i in range(PARTS)), dtype=np.uint8)
@@ -88,20 +97,20 @@ def drop_repeated_lines(
     min_docs: int = 10,
     min_chars: int = 1,
     keep_first: bool = False,
-    filter_bits: int = 1 << 26,
-    filter_tasks: int = 1024,
+    max_filter_bits: int = 1 << 30,
 ) -> DataFrame:
     """``docs`` without the lines whose key is in at least ``min_docs`` documents (2 or more).
 
     Adds ``n_lines`` (before) and ``n_dropped``. Keys ignore A-Z case and surrounding white
     space; lines shorter than ``min_chars`` always stay. With ``keep_first`` the document with
     the smallest id keeps the first such line. Every row is a document, repeated rows too. A
-    null or empty text is one empty line and becomes an empty text. Two filters of
-    ``filter_bits`` bits (a power of two, 512 or more) fit in each task's memory.
+    null or empty text is one empty line and becomes an empty text. A task holds two filters of
+    at most ``max_filter_bits`` bits (a power of two, 512 or more).
     """
     given = docs
     docs, names = set_aside(given, id_col, text_col)
-    known = docs.sparkSession.sparkContext.broadcast(twice_seen(docs, text_col, min_chars, filter_bits, filter_tasks))
+    filter_bits = filter_size(docs, text_col, max_filter_bits)
+    known = docs.sparkSession.sparkContext.broadcast(twice_seen(docs, text_col, min_chars, filter_bits))
 
     @F.pandas_udf("array<binary>")
     def suspects(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

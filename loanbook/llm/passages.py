@@ -12,7 +12,9 @@ as far as it rules.
 3. Overlapping windows join into maximal repeats, whose words are removed.
 
 A task sends each stretch once, however often its documents repeat it, so a passage that a
-third of the corpus shares costs one entry per task. Windows are compared by 64-bit hashes.
+third of the corpus shares costs one entry per task. Where it sees ``CROWD`` different stretches
+of one anchor, as for a common phrase in ever new surroundings, it knows itself that they need
+step 2, and sends only so many on to tell other tasks. Windows are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from pyspark.sql import functions as F
 from loanbook.llm.shared import bring_back, set_aside, stored
 
 SEED_WORDS = 5
-NO_ID = 2**63 - 1
+#: Rows without an id have numbers from here on: they come last, and all at once.
+NO_ID = 2**62
+CROWD = 8
 ENTRY = np.dtype([("stretch", "<u8"), ("id", "<i8"), ("anchor", "<u4")])
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,11 +102,20 @@ def _split_first(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Entries sorted by (stretch, id): the first of each stretch, and those of larger ids."""
     new = np.concatenate([[True], entries["stretch"][1:] != entries["stretch"][:-1]]) if len(entries) else np.zeros(0, bool)
     lead = entries[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] if len(entries) else entries
-    return entries[new], entries[entries["id"] > lead["id"]]
+    return entries[new], entries[np.minimum(entries["id"], NO_ID) > lead["id"]]
+
+
+def _crowded(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries sorted by anchor: ``CROWD`` at most of each anchor, and all entries of anchors that have more."""
+    new = np.concatenate([[True], first["anchor"][1:] != first["anchor"][:-1]])
+    starts = np.flatnonzero(new)
+    place = np.arange(len(first)) - np.repeat(starts, np.diff(np.append(starts, len(first))))
+    crowd = np.repeat(np.diff(np.append(starts, len(first))) > CROWD, np.diff(np.append(starts, len(first))))
+    return first[place < CROWD], first[crowd]
 
 
 def _anchored(docs: DataFrame, window: int, buckets: int) -> DataFrame:
-    """Each task's stretches by anchor bucket, and (bucket -1) the repeats that it finds itself."""
+    """Each task's stretches by anchor bucket, and (bucket -1) the repeats and mixed stretches that it finds itself."""
 
     def anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gathered, held = [], 0
@@ -110,14 +123,14 @@ def _anchored(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         def flush() -> Iterator[pd.DataFrame]:
             entries = np.concatenate(gathered)
             first, later = _split_first(entries[np.lexsort((entries["id"], entries["stretch"]))])
-            own = _packed(later).assign(bucket=-1)
-            yield own[["bucket", "id", "repeats"]].rename(columns={"repeats": "entries"})
+            first, crowded = _crowded(first[np.argsort(first["anchor"], kind="stable")])
+            yield _packed(later, crowded).assign(bucket=-1).rename(columns={"repeats": "entries"})
             bucket = first["anchor"] % buckets
             order = np.argsort(bucket, kind="stable")
             first, bucket = first[order], bucket[order]
             cuts = np.flatnonzero(np.diff(bucket)) + 1
             parts = np.split(first, cuts)
-            yield pd.DataFrame({"bucket": bucket[np.concatenate([[0], cuts])].astype("int32"), "id": 0, "entries": [p.tobytes() for p in parts]})
+            yield pd.DataFrame({"bucket": bucket[np.concatenate([[0], cuts])].astype("int32"), "id": 0, "entries": [p.tobytes() for p in parts], "mixed": None})
 
         for batch in batches:
             for at in range(0, len(batch), 512):
@@ -133,7 +146,7 @@ def _anchored(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         if held:
             yield from flush()
 
-    return docs.mapInPandas(anchor, "bucket int, id long, entries binary")
+    return docs.mapInPandas(anchor, "bucket int, id long, entries binary, mixed binary")
 
 
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,26 +175,27 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     A word goes if a window of ``window`` words (5 or more) over it also starts in a document
     with a smaller id; windows are judged on the texts as they came. The words that stay are
-    joined by single spaces. Ids are integers. Rows with equal ids do not remove each other's
+    joined by single spaces. Ids are integers below 2**62. Rows with equal ids do not remove each other's
     words, and rows without an id count as last. A null text has no words; shorter texts than a
     window stay whole. ``bucket_bytes`` is how much text one comparison task stands for.
     """
     given = docs
     docs, names = set_aside(given, id_col, text_col)
-    ids = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+    # Numbers of their own for rows without an id, so that these do not meet under one key.
+    ids = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID) + F.pmod(F.xxhash64(text_col), F.lit(NO_ID)))
     rows = docs.select(ids.alias("id"), F.col(text_col).alias("text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
     buckets = int(size // bucket_bytes + 1)
     entries = stored(_anchored(rows, window, buckets))
     shared = entries.filter("bucket >= 0").repartition(buckets, "bucket").mapInPandas(_compared, "id long, repeats binary, mixed binary")
-    local = entries.filter("bucket < 0").select("id", F.col("entries").alias("repeats"), F.lit(None).cast("binary").alias("mixed"))
+    local = entries.filter("bucket < 0").select("id", F.col("entries").alias("repeats"), "mixed")
     gathered = [F.collect_list(name).alias(name) for name in ("repeats", "mixed")]
     marks = stored(shared.union(local).groupBy("id").agg(*gathered))
 
     windows = stored(rows.join(marks.filter(F.size("mixed") > 0).select("id", "mixed"), "id").mapInPandas(_mixed_windows(window), "window long, id long"))
     first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("window", "first")
     first = stored(first)  # read back, so that Spark can split a window that very many documents have
-    later = windows.join(first, "window").filter("id > first").groupBy("id").agg(F.collect_set("window").alias("hits"))
+    later = windows.join(first, "window").filter(F.least("id", F.lit(NO_ID)) > F.col("first")).groupBy("id").agg(F.collect_set("window").alias("hits"))
     none = F.lit(None)
     found = marks.filter(F.size("repeats") > 0).select("id", "repeats", none.cast("array<long>").alias("hits"))
     found = found.union(later.select("id", none.cast("array<binary>"), "hits"))
