@@ -75,42 +75,65 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column
     return F.aggregate(steps, start, seek)["k"]
 
 
-def _left_share(seed: int) -> Column:
-    """How many blocks of each source in ``blocks`` go to the left half of a node's ``shards``."""
-    total = F.aggregate("blocks", F.lit(0).cast("long"), lambda a, b: a + b)
-    wanted = F.floor(total * F.floor(F.col("shards") / 2) / F.col("shards")).cast("long")
+def _total(blocks: Column) -> Column:
+    return F.aggregate(blocks, F.lit(0).cast("long"), lambda a, b: a + b)
+
+
+def _left_share(seed: int, wanted: Column) -> Column:
+    """How many of each entry in ``blocks`` are among the ``wanted`` ones that go to the left half of a node's ``shards``."""
 
     def draw(s: Column, blocks: Column) -> Column:
-        chance = _uniform(F.lit(seed), F.col("first"), F.col("shards"), F.size(s["out"]))
+        chance = _uniform(F.lit(seed), F.col("part"), F.col("first"), F.col("shards"), F.size(s["out"]))
         taken = F.array(hypergeometric(s["rest"], blocks, s["wanted"], chance))
         return F.transform(
             taken, lambda n: F.struct((s["rest"] - blocks).alias("rest"), (s["wanted"] - n).alias("wanted"), F.concat(s["out"], F.array(n)).alias("out"))
         )[0]
 
-    start = F.struct(total.alias("rest"), wanted.alias("wanted"), F.array().cast("array<long>").alias("out"))
+    start = F.struct(_total(F.col("blocks")).alias("rest"), wanted.cast("long").alias("wanted"), F.array().cast("array<long>").alias("out"))
     return F.aggregate("blocks", start, draw)["out"]
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Divide each source's ``quota`` of blocks among ``shards``; adds ``bounds``.
-
-    ``bounds`` holds each shard with the end of its blocks in the source's order, so that
-    shard s takes the blocks from the end of shard s - 1 to its own.
-    """
-    entry = F.struct(F.col("source").isNull().alias("last"), F.col("source").alias("source"), F.col("quota").alias("quota"))
-    root = quotas.agg(F.array_sort(F.collect_list(entry)).alias("all"))
-    nodes = root.select(F.lit(0).alias("first"), F.lit(shards).alias("shards"), "all", F.transform("all", lambda x: x["quota"]).alias("blocks"))
+def _divide(rows: DataFrame, shards: int, seed: int, wanted: Column) -> DataFrame:
+    """One row per row of ``rows`` (part, all, blocks, ...) and ``shard``, with the ``blocks`` that the shard gets."""
+    kept = [c for c in rows.columns if c != "blocks"]
+    nodes = rows.select(*kept, F.lit(0).alias("first"), F.lit(shards).alias("shards"), "blocks")
     for _ in range(math.ceil(math.log2(shards))):
         half = F.floor(F.col("shards") / 2).cast("int")
-        parts = nodes.withColumn("left", F.when(F.col("shards") > 1, _left_share(seed)))
+        parts = nodes.withColumn("left", F.when(F.col("shards") > 1, _left_share(seed, wanted)))
         right = F.zip_with("blocks", "left", lambda a, b: a - b)
         leaf = F.struct("first", "shards", "blocks")
         pair = F.array(
             F.struct("first", half.alias("shards"), F.col("left").alias("blocks")),
             F.struct((F.col("first") + half).alias("first"), (F.col("shards") - half).alias("shards"), right.alias("blocks")),
         )
-        nodes = parts.select("all", F.explode(F.when(F.col("shards") > 1, pair).otherwise(F.array(leaf))).alias("n")).select("all", "n.*")
-    each = nodes.select(F.col("first").alias("shard"), F.posexplode(F.arrays_zip("all", "blocks"))).select("shard", "col.all.source", "col.blocks")
+        nodes = parts.select(*kept, F.explode(F.when(F.col("shards") > 1, pair).otherwise(F.array(leaf))).alias("n")).select(*kept, "n.*")
+    return nodes.withColumnRenamed("first", "shard").drop("shards")
+
+
+def split_quotas(quotas: DataFrame, shards: int, seed: int, part_sources: int = 64) -> DataFrame:
+    """Divide each source's ``quota`` of blocks among ``shards``; adds ``bounds``.
+
+    ``bounds`` holds each shard with the end of its blocks in the source's order, so that
+    shard s takes the blocks from the end of shard s - 1 to its own.
+
+    Sources form parts of about ``part_sources``. The tree first divides the totals of the parts,
+    then each part's share of a shard among its sources, all parts at once. This draws from the
+    same distribution as one tree over all sources, and no row holds them all.
+    """
+    parts = -(-quotas.count() // part_sources) or 1
+    entry = F.struct(F.col("source").isNull().alias("last"), F.col("source").alias("source"), F.col("quota").alias("quota"))
+    part = F.pmod(F.xxhash64("source"), F.lit(parts)).cast("int").alias("part")
+    members = stored(quotas.groupBy(part).agg(F.array_sort(F.collect_list(entry)).alias("all")).withColumn("blocks", F.transform("all", lambda x: x["quota"])))
+
+    totals = members.agg(F.array_sort(F.collect_list(F.struct("part", _total(F.col("blocks")).alias("quota")))).alias("all"))
+    totals = totals.select(F.lit(-1).alias("part"), "all", F.transform("all", lambda x: x["quota"]).alias("blocks"))
+    half = F.floor(F.col("shards") / 2)
+    by_part = _divide(totals, shards, seed, F.floor(_total(F.col("blocks")) * half / F.col("shards")))
+    by_part = by_part.select("shard", F.explode(F.arrays_zip("all", "blocks")).alias("p")).groupBy("p.all.part").agg(F.array_sort(F.collect_list(F.struct("shard", "p.blocks"))).alias("shares"))
+    inside = F.slice("shares", F.col("first") + 1, half.cast("int"))
+    by_source = _divide(members.join(by_part, "part"), shards, seed, _total(F.transform(inside, lambda x: x["blocks"])))
+
+    each = by_source.select("shard", F.explode(F.arrays_zip("all", "blocks")).alias("s")).select("shard", "s.all.source", "s.blocks")
     end = F.sum("blocks").over(Window.partitionBy("source").orderBy("shard"))
     ends = each.withColumn("end", end).groupBy("source").agg(F.array_sort(F.collect_list(F.struct("end", "shard"))).alias("bounds"))
     return quotas.join(ends, quotas["source"].eqNullSafe(ends["source"])).drop(ends["source"])

@@ -51,11 +51,12 @@ def source_weights(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words a mix by source weights takes from each document."""
+    """How many words a mix by source weights takes from each document, in all and for each output shard."""
     docs = table(spark, root, "documents").select("doc_id", "text", "source")
     plan = mixing.plan_mix(docs, source_weights(docs))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda s, d: s + d["words"])
-    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+    shares = F.transform("draws", lambda d: F.struct(d["shard"].alias("shard"), d["words"].alias("words")))
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", shares.alias("shares"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
