@@ -32,7 +32,7 @@ from loanbook.llm.shared import bring_back, set_aside, stored
 SEED_WORDS = 5
 #: Rows without an id have numbers from here on: they come last, and all at once.
 NO_ID = 2**62
-CROWD = 8
+CROWD = 32
 ENTRY = np.dtype([("stretch", "<u8"), ("id", "<i8"), ("anchor", "<u4")])
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
