@@ -2,8 +2,8 @@
 
 Texts are normalised to lower-case words, and every run of ``window`` benchmark words is a
 pattern. One scan of a document finds all patterns; word offsets map matches back to the
-original text. The automaton reads word numbers, not letters, so it has at most one node per
-word of a pattern. A benchmark whose automaton would exceed ``max_bytes`` is scanned for in
+original text. The automaton reads two characters for each word, not its letters, so it has at
+most two nodes per word of a pattern, and no node has many branches. A benchmark whose automaton would exceed ``max_bytes`` is scanned for in
 several passes, so that no task holds more than that.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
+from math import isqrt
 
 import ahocorasick
 import pandas as pd
@@ -28,25 +30,29 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLD).split()
 
 
-#: Memory of an automaton node, and of a word's number and owners.
-NODE_BYTES, WORD_BYTES = 60, 300
-Patterns = tuple[dict[bytes, int], ahocorasick.Automaton]
+#: Memory of an automaton node, and of a word's code and owners.
+NODE_BYTES, WORD_BYTES = 45, 400
+UNKNOWN = "\0\0"
+Patterns = tuple[dict[bytes, str], ahocorasick.Automaton]
 
 
 @lru_cache(maxsize=2)
 def automaton(items: tuple[tuple[str | None, str], ...], window: int) -> Patterns:
-    """Word numbers, and the windows of all items as patterns; each leads to its word count and the ids of items that have it."""
-    numbers: dict[bytes, int] = {}
-    found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    """Word codes, and the windows of all items as patterns; each leads to its word count and the ids of items that have it."""
+    vocabulary = sorted({w for _, text in items for w in normal_words(text)})
+    base = isqrt(len(vocabulary)) + 1
+    # First and second characters differ, so that patterns only match from a word's start.
+    codes = {w: chr(1 + n % base) + chr(1 + base + n // base) for n, w in enumerate(vocabulary)}
+    found = ahocorasick.Automaton()
     for item, text in items:
-        words = [numbers.setdefault(w, len(numbers) + 1) for w in normal_words(text)]
+        words = [codes[w] for w in normal_words(text)]
         alone = min(len(words), window), () if item is None else (item,)
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            pattern = tuple(words[i : i + window])
+            pattern = "".join(words[i : i + window])
             size, owners = found.get(pattern, alone)
             found.add_word(pattern, alone if owners == alone[1] else (size, tuple({*owners, *alone[1]})))
     found.make_automaton()
-    return numbers, found
+    return codes, found
 
 
 def original_spans(text: str, runs: list[tuple[int, int]]) -> list[dict]:
@@ -62,11 +68,12 @@ def original_spans(text: str, runs: list[tuple[int, int]]) -> list[dict]:
 
 def scan(text: str | None, patterns: Patterns, items: list[str] = (), runs: list[dict] = ()) -> tuple:
     """The fields of ``FOUND`` for one text; ``items`` and ``runs`` are what earlier passes found."""
-    words, (numbers, found) = normal_words(text), patterns
+    words, (codes, found) = normal_words(text), patterns
     covered = [(r["first"], r["last"]) for r in runs]
     known = set(items)
-    for last, (size, owners) in found.iter(tuple(numbers.get(w, 0) for w in words)) if words and len(found) else ():
-        covered.append((last + 1 - size, last + 1))
+    for end, (size, owners) in found.iter("".join(map(codes.get, words, repeat(UNKNOWN)))) if words and len(found) else ():
+        last = (end + 1) // 2
+        covered.append((last - size, last))
         known.update(owners)
     merged: list[list[int]] = []
     for first, last in sorted(covered):
@@ -86,12 +93,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     ``spans`` are character ranges of the original text. Items are named by their id as a
     string; those without an id count in ``n_hit`` and ``spans`` only. Items without words are
     never found; a null text has no words. A column named ``found`` is replaced. A task's
-    automaton takes up to ``max_bytes``, enough for about two megabytes of items with windows of
+    automaton takes up to ``max_bytes``, enough for about one megabyte of items with windows of
     ten words. Each further pass reads and stores the documents once more.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).dropna(subset=["text"])
     total = items.agg(F.coalesce(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))), F.lit(0))).first()[0]
-    passes = total * (WORD_BYTES + window * NODE_BYTES) // max_bytes + 1
+    passes = total * (WORD_BYTES + 2 * window * NODE_BYTES) // max_bytes + 1
     docs = docs.withColumn("found", F.lit(None).cast(f"struct<{FOUND}>"))
     for number in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
