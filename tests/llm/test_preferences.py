@@ -1,5 +1,8 @@
 """Preference pairs. All conversations are made up for the tests."""
 
+from pyspark.sql import functions as F
+
+from loanbook.llm import queries
 from loanbook.llm.preferences import assemble, format_preferences
 
 TURNS = "conv_id long, turn int, role string, text string"
@@ -24,3 +27,33 @@ def test_odd_turns(spark):
     assert got == [(1, 0, "prompt", False), (2, 0, "chosen", False), (2, 0, "rejected", False), (2, 1, "rejected", True), (3, 0, "chosen", True)]
     empty = spark.createDataFrame([], TURNS)
     assert assemble(format_preferences(empty, empty)).count() == 0
+
+
+def test_pairs_of_a_whole_table(spark, corpus):
+    turns = queries.table(spark, corpus, "conversations").select("conv_id", "turn", "role", "text")
+    # The rejected side is made up: every third turn is cut short, every seventh missing.
+    worse = turns.filter("turn is null or (conv_id + turn) % 7 != 5").withColumn("text", F.expr("if((conv_id + turn) % 3 = 2, left(text, 9), text)"))
+    first = lambda value: (value is not None, value or "")
+
+    def sides(df):
+        kept = {}
+        for conv, turn, role, text in df.collect():
+            if conv is not None and turn is not None:
+                kept.setdefault(conv, {}).setdefault(turn, []).append((role, text))
+        return {c: {t: min(said, key=lambda x: (first(x[0]), first(x[1]))) for t, said in ts.items()} for c, ts in kept.items()}
+
+    chosen, rejected = sides(turns), sides(worse)
+    expected = []
+    for conv in chosen.keys() | rejected.keys():
+        a, b = chosen.get(conv, {}), rejected.get(conv, {})
+        shared = True
+        for turn in sorted(a.keys() | b.keys()):
+            shared = shared and a.get(turn) == b.get(turn)
+            for part, side in (("prompt", a),) if shared else (("chosen", a), ("rejected", b)):
+                if turn in side:
+                    role, text = (x or "" for x in side[turn])
+                    head, whole = f"<|im_start|>{role}\n", f"<|im_start|>{role}\n{text}<|im_end|>\n"
+                    trained = part != "prompt" and role == "assistant"
+                    expected.append((conv, part, turn, whole, len(head) if trained else None, len(whole) if trained else None))
+    assert {e[1] for e in expected} == {"prompt", "chosen", "rejected"}
+    assert sorted(map(tuple, format_preferences(turns, worse).collect()), key=repr) == sorted(expected, key=repr)
