@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -6,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import metrics, models
 from loanbook.plans.features import build_features
+from loanbook.plans import scoring, validation
 from loanbook.plans.scoring import compare_models
-from loanbook.schema import NUMERIC_COLUMNS
+from loanbook.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from tests.conftest import data_root
 
 
@@ -79,3 +81,43 @@ def test_exact_auc_agrees_with_unbinned_evaluator(spark, fitted):
     theirs = evaluator.evaluate(scored.withColumn("label", F.col("label").cast("double")))
     ours = metrics.auc_exact(scored.select(F.col("risk_score").alias("score"), "label")).first().auc
     assert ours == pytest.approx(theirs, abs=1e-9)
+
+
+def test_vector_entries(fitted):
+    """Every entry against plain Python; a gap takes a training value next to the median."""
+    rows = fitted[0].collect()
+    training = [r for r in rows if not r.is_holdout]
+    known = lambda x: x is not None and x == x
+    categories, ranks = {}, {}
+    for c in CATEGORICAL_COLUMNS:
+        counts = Counter(r[c] for r in training if r[c] is not None)
+        categories[c] = sorted(counts, key=lambda v: (-counts[v], v))
+    for c in NUMERIC_COLUMNS:
+        ranks[c] = sorted(r[c] for r in training if known(r[c]))
+    encoding = models.fit_encoding(fitted[0].filter(~F.col("is_holdout")))
+    vectors = {r.facility_id: r.features for r in models.feature_vectors(fitted[0], encoding).collect()}
+    gaps = 0
+    for r in rows:
+        found = iter(vectors[r.facility_id])
+        for c in CATEGORICAL_COLUMNS:
+            assert [next(found) for _ in categories[c]] == [float(r[c] == v) for v in categories[c]]
+        for c in NUMERIC_COLUMNS:
+            entry, near = next(found), len(ranks[c]) // 1000 + 1
+            middle = len(ranks[c]) // 2
+            gaps += not known(r[c])
+            assert entry == r[c] if known(r[c]) else ranks[c][middle - near] <= entry <= ranks[c][middle + near]
+    assert gaps
+
+
+def test_kpis(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    kpis = scoring.run_kpis(spark, root).first()
+    rows = models.model_rows(build_features(spark, root)).collect()
+    held = [r for r in rows if r.is_holdout]
+    used = [r.utilization_ratio for r in held if r.utilization_ratio is not None]
+    rejected = (validation.quarantine_borrowers, validation.quarantine_facilities, validation.quarantine_payments)
+    assert (kpis.facilities, kpis.test_size) == (len(rows), len(held))
+    assert kpis.quarantined_records == sum(query(spark, root).count() for query in rejected)
+    assert kpis.high_risk_rate == pytest.approx(sum(r.label for r in held) / len(held))
+    assert kpis.mean_utilization == pytest.approx(sum(used) / len(used))
+    assert kpis.best_auc == pytest.approx(max(r.auc for r in scoring.model_comparison(spark, root).collect()), abs=0.02)
