@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import exposure, scorecard, survival
+from loanbook.operators import exposure, retention, scorecard, survival
 from loanbook.plans.early_warning import build_panel, past_and_later
 from loanbook.plans.validation import VALIDATION_CTES, validated
-from loanbook.session import durable
+from loanbook.session import durable, job_path
+from loanbook.sources.tables import read_table
 
 
 def borrower_exposure_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +39,16 @@ def scorecard_bins(spark: SparkSession, root: str) -> DataFrame:
     return scorecard.monotone_bins(past_and_later(durable(build_panel(spark, root)))[0])
 
 
+def facility_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """How many facilities that report in one month also do in any later one, estimated from stored sketches.
+
+    The sketches lie in the query's state folder; ``retention.add_months`` adds later arrivals.
+    """
+    store = job_path(spark, "facility_retention_matrix", root)
+    retention.add_months(read_table(spark, root, "payment_history"), store, first=True)
+    return retention.retention_matrix(spark, store)
+
+
 # Reference SQL (DuckDB): each date looks its facilities up, each day counts what is open.
 
 BORROWER_EXPOSURE_TIMELINE_SQL = VALIDATION_CTES + """,

@@ -8,12 +8,13 @@ from itertools import groupby
 
 import pytest
 
-from loanbook.operators import scorecard
+from loanbook.operators import retention, scorecard
 from loanbook.operators.exposure import drift_alerts, exposure_timeline, peak_commitment
 from loanbook.plans.early_warning import build_panel, past_and_later
-from loanbook.plans.risk import scorecard_bins, utilization_shift_alerts
+from loanbook.plans.risk import facility_retention_matrix, scorecard_bins, utilization_shift_alerts
 from loanbook.plans.validation import validated
 from loanbook.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from loanbook.sources.tables import read_table
 from tests.conftest import data_root
 
 DAY = dt.date(2024, 1, 31)
@@ -126,3 +127,33 @@ def test_scorecard_of_the_portfolio(spark):
         rates = [r.bad_rate for r in rows if r.bin]
         if name in NUMERIC_COLUMNS:
             assert rates == sorted(set(rates)) or rates == sorted(set(rates), reverse=True)
+
+
+def reporting(payments):
+    months = {}
+    for facility, day in payments.select("facility_id", "period_end_date").distinct().collect():
+        if facility is not None and day is not None:
+            months.setdefault(day.replace(day=1), set()).add(facility)
+    return months
+
+
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
+def test_retention_is_close_to_the_exact_counts(spark, dataset):
+    root = os.path.join(data_root(), dataset)
+    months = reporting(read_table(spark, root, "payment_history"))
+    found = {(r.from_month, r.to_month): (r.approx_facilities, r.approx_retained) for r in facility_retention_matrix(spark, root).collect()}
+    assert set(found) == {(a, b) for a in months for b in months if a < b}
+    for (a, b), (facilities, retained) in found.items():
+        assert abs(facilities - len(months[a])) <= max(1, 0.05 * len(months[a]))
+        assert abs(retained - len(months[a] & months[b])) <= max(1, 0.05 * len(months[a] | months[b]))
+
+
+def test_new_months_and_repeated_batches_add_to_the_sketches(spark, scratch):
+    payments = read_table(spark, os.path.join(data_root(), "sf0.01"), "payment_history")
+    parts = [payments.filter("period_end_date < '2022-01-01'"), payments.filter("period_end_date >= '2021-12-01'")]
+    retention.add_months(parts[0], f"{scratch}/parts", first=True)
+    for part in (parts[1], parts[1]):
+        retention.add_months(part, f"{scratch}/parts")
+    retention.add_months(payments, f"{scratch}/whole", first=True)
+    whole, added = (sorted(map(tuple, retention.retention_matrix(spark, f"{scratch}/{name}").collect())) for name in ("whole", "parts"))
+    assert added == whole
