@@ -90,7 +90,7 @@ def latest_known(known: DataFrame) -> DataFrame:
     )
 
 
-def distinct_facilities_monthly(payments: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def distinct_facilities_monthly(payments: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Rows and an approximate (HyperLogLog++) distinct facility count per period month.
 
     The sketch merges map-side, so a month's state stays a few kilobytes
