@@ -196,6 +196,7 @@ def draw_mix(plan: DataFrame, text_col: str = "text") -> DataFrame:
     """The mixed documents of ``plan_mix``: one row per copy, with its ``shard``, shuffled within it.
 
     The text of the one copy per source that is taken in part is its first words, joined by spaces.
+    Columns named ``shard``, ``position`` or ``words`` are replaced.
     """
     drawn = plan.withColumn("draw", F.explode("draws")).withColumns({"shard": F.col("draw.shard"), "position": F.col("draw.position"), "words": F.col("draw.words")})
     part = F.array_join(F.slice(F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0)), F.lit(1), F.col("words").cast("int")), " ")

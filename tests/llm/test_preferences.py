@@ -57,3 +57,12 @@ def test_pairs_of_a_whole_table(spark, corpus):
                     expected.append((conv, part, turn, whole, len(head) if trained else None, len(whole) if trained else None))
     assert {e[1] for e in expected} == {"prompt", "chosen", "rejected"}
     assert sorted(map(tuple, format_preferences(turns, worse).collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_very_long_turns_and_extra_columns(spark):
+    rows = [(1, 0, "user", "hi", "x", 1), (1, 1, "assistant", "a" * 500_000, "x", 1)]
+    chosen = spark.createDataFrame(rows, f"{TURNS}, part string, mask_start int")
+    found = format_preferences(chosen, chosen.withColumn("text", F.reverse("text")))
+    got = sorted((r.part, r.turn, len(r.text), r.mask_end) for r in found.collect())
+    assert [g[:2] for g in got] == [("chosen", 0), ("chosen", 1), ("rejected", 0), ("rejected", 1)]
+    assert got[1][2] == got[1][3] > 500_000
