@@ -15,7 +15,7 @@ from loanbook.functions.measures import delay_days, dpd_bucket, month_start
 from loanbook.operators.dedup import first_row
 from loanbook.schema import PAYMENT_HISTORY, PAYMENT_SPEC
 from loanbook.session import job_path
-from loanbook.sources.streams import ChangeLog, payment_table_stream
+from loanbook.sources.streams import follow, payment_table_stream
 
 # A facility's newest period wins, then the latest arrival, then the value order of deduplication.
 LATEST_ORDER = (("period_end_date", True),) + PAYMENT_SPEC.order
@@ -104,38 +104,32 @@ def period_volumes(current: DataFrame) -> DataFrame:
     return current.groupBy("period_month").agg(F.sum("accepted_rows").cast("long").alias("accepted_rows"))
 
 
-def _log(spark: SparkSession, name: str, root: str) -> ChangeLog:
-    """The change log of one monitor over the tables under ``root``."""
-    return ChangeLog(spark, job_path(spark, f"stream_{name}", root))
+def monitor(spark: SparkSession, name: str, root: str, updates, keys: list[str], files_per_trigger: int | None = 1000) -> DataFrame:
+    """The current rows of one monitor, once all snapshots under ``root`` have streamed through its aggregation."""
+    stream = payment_table_stream(spark, root, files_per_trigger)
+    return follow(spark, job_path(spark, f"stream_{name}", root), stream, updates, keys)
 
 
 def streaming_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each facility's latest snapshot and rows seen, maintained as snapshots stream in."""
-    log = _log(spark, "latest_state", root)
-    log.run(latest_state_updates(payment_table_stream(spark, root)))
-    return latest_state(log.current(["facility_id"]))
+    return latest_state(monitor(spark, "latest_state", root, latest_state_updates, ["facility_id"]))
 
 
 def streaming_default_entries(spark: SparkSession, root: str) -> DataFrame:
     """Periods where a facility enters 90+ DPD, over the current version of every period."""
-    log = _log(spark, "default_entries", root)
-    log.run(current_version_updates(payment_table_stream(spark, root)))
-    return default_entries(log.current(["facility_id", "period_end_date"]))
+    return default_entries(monitor(spark, "default_entries", root, current_version_updates, ["facility_id", "period_end_date"]))
 
 
 def streaming_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots per arrival day on tumbling one-day windows."""
-    log = _log(spark, "daily_arrivals", root)
-    log.run(daily_arrival_updates(payment_table_stream(spark, root)))
-    return daily_arrivals(log.current(["window_start", "facility_id"]))
+    return daily_arrivals(monitor(spark, "daily_arrivals", root, daily_arrival_updates, ["window_start", "facility_id"]))
 
 
 def streaming_period_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots per period month on period time, behind a 35-day watermark."""
-    log = _log(spark, "period_watermark", root)
     # Part files need not follow arrival order, so one batch takes them all: no file moves the watermark past another.
-    log.run(period_watermark_updates(payment_table_stream(spark, root, files_per_trigger=None)))
-    return period_volumes(log.current(["event_time", "period_month"]))
+    keys = ["event_time", "period_month"]
+    return period_volumes(monitor(spark, "period_watermark", root, period_watermark_updates, keys, files_per_trigger=None))
 
 
 # Reference SQL (DuckDB) over the raw payment_history view: the final results once every row has arrived.
