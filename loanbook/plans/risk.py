@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import exposure, retention, scorecard, survival
+from loanbook.operators import disclosure, exposure, retention, scorecard, survival
 from loanbook.plans.early_warning import build_panel, past_and_later
+from loanbook.plans.features import build_features
 from loanbook.plans.validation import VALIDATION_CTES, validated
 from loanbook.session import durable, job_path
 from loanbook.sources.tables import read_table
@@ -49,6 +50,11 @@ def facility_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
     return retention.retention_matrix(spark, store)
 
 
+def protected_exposure_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure for every mix of risk tier, industry and facility type, with totals, revealing no small group of borrowers."""
+    return disclosure.protected_cube(build_features(spark, root))
+
+
 # Reference SQL (DuckDB): each date looks its facilities up, each day counts what is open.
 
 BORROWER_EXPOSURE_TIMELINE_SQL = VALIDATION_CTES + """,
