@@ -7,10 +7,10 @@ own names.
 
 from __future__ import annotations
 
-from loanbook.plans import arrivals, early_warning, features, feeds, merge, portfolio, risk, upkeep, validation
+from loanbook.plans import arrivals, early_warning, features, feeds, merge, outlook, portfolio, risk, upkeep, validation
 from loanbook.streaming import episodes, payments
 
-MODULES = (validation, features, arrivals, early_warning, risk, upkeep, feeds, merge, portfolio, payments, episodes)
+MODULES = (validation, features, arrivals, early_warning, risk, upkeep, feeds, merge, outlook, portfolio, payments, episodes)
 
 
 def reference_sql() -> dict[str, str]:
