@@ -10,6 +10,9 @@ they share, and those that reach the minimum are verified bit by bit.
 
 Copies have one fingerprint and enter the index once, so a group of any size
 costs one entry.
+
+Joins are sort-merge joins throughout: stored columns are small and posting lists
+grow from them, so an estimated size would let tables be broadcast that no driver holds.
 """
 
 from __future__ import annotations
@@ -68,7 +71,7 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     postings = postings.withColumn("values", F.col("fp").bitwiseAND(F.col("positions")))
     differ = F.col("a").bitwiseXOR(F.col("b"))
     tally = sum(F.when(differ.bitwiseAND(F.lit(m if m < 2**63 else m - 2**64).cast("long")) == 0, 1).otherwise(0) for m in bytes_at)
-    pairs = postings.withColumnRenamed("fp", "a").join(postings.withColumnRenamed("fp", "b"), ["positions", "values"])
+    pairs = postings.withColumnRenamed("fp", "a").join(postings.withColumnRenamed("fp", "b").hint("merge"), ["positions", "values"])
     pairs = pairs.filter((F.col("a") < F.col("b")) & (tally >= 8 - max_bits) & (F.bit_count(differ) <= max_bits))
     return pairs.select("a", "b").distinct()
 
@@ -83,10 +86,10 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = both.join(least.hint("merge"), "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         down = large.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         least = down.groupBy("a").agg(F.min("b").alias("m"))
-        small = down.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        small = down.join(least.hint("merge"), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         edges = stored(small.filter("a != b").distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == seen:
@@ -105,10 +108,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = stored(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), fingerprints(F.col(text_col), shingle_words).alias("fp")))
     first = rows.groupBy("fp").agg(F.min("id").alias("first"))
     roots = components(links(first, max_bits))
-    linked = first.join(roots, F.col("fp") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fp"))
+    linked = first.join(roots.hint("merge"), F.col("fp") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = linked.select("fp", "root").join(smallest, "root")
-    return rows.join(classes, "fp").select(F.col("id").alias(id_col), "text_key", "fp", "root", "component_id")
+    classes = linked.select("fp", "root").join(smallest.hint("merge"), "root")
+    return rows.join(classes.hint("merge"), "fp").select(F.col("id").alias(id_col), "text_key", "fp", "root", "component_id")
 
 
 def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
