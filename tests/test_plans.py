@@ -1,11 +1,12 @@
 """Plan shape: no Python in the hot path, filters reach the scan, no unbounded single-partition window."""
 
 import os
+import re
 
 import pytest
 
 from loanbook.operators import metrics
-from loanbook.plans import arrivals, features, validation
+from loanbook.plans import arrivals, early_warning, features, validation
 from tests.conftest import data_root
 
 QUERIES = [
@@ -58,3 +59,14 @@ def test_metric_offsets_broadcast_is_bounded(spark):
     text = metrics.auc_exact(df)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("broadcast") <= 1
     assert metrics.DEFAULT_RANGES <= 256
+
+
+def test_month_end_rows_stay_with_their_facility(spark):
+    """A panel has many rows per facility: they are joined where they are, not shuffled by month or borrower."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(early_warning.build_panel(spark, os.path.join(data_root(), "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not [keys for keys in re.findall(r"hashpartitioning\((.*?)\)", text) if "month#" in keys]
