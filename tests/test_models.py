@@ -121,3 +121,11 @@ def test_kpis(spark):
     assert kpis.high_risk_rate == pytest.approx(sum(r.label for r in held) / len(held))
     assert kpis.mean_utilization == pytest.approx(sum(used) / len(used))
     assert kpis.best_auc == pytest.approx(max(r.auc for r in scoring.model_comparison(spark, root).collect()), abs=0.02)
+
+
+def test_training_partitions_are_bounded(spark):
+    rows = spark.range(1000).selectExpr("concat('F', id) AS facility_id", "id").coalesce(1)
+    spread = models.spread(rows, most=100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+    assert models.spread(rows, most=1000).rdd.getNumPartitions() == 1 and models.spread(rows.limit(0)).count() == 0
