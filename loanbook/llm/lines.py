@@ -135,6 +135,8 @@ def drop_repeated_lines(
         for texts, lists in batches:
             yield pd.DataFrame([_without(t, d, min_chars) for t, d in zip(texts, lists, strict=True)], columns=["text", "n_lines", "n_dropped"])
 
+    # Without this, Spark would clean every text once more to filter by the results.
+    cleaned = cleaned.asNondeterministic()
     joined = docs.join(drops, docs[id_col].eqNullSafe(drops["row_id"]) & (F.xxhash64(docs[text_col]) == drops["row_text"]), "left")
     joined = joined.withColumn("drops", cleaned(F.col(text_col), F.col("drops"))).drop("row_id", "row_text")
     joined = joined.withColumns({text_col: F.col("drops.text"), "n_lines": F.col("drops.n_lines"), "n_dropped": F.col("drops.n_dropped")})
