@@ -126,5 +126,5 @@ def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     given = docs
     docs, names = set_aside(given, id_col, text_col)
     same = F.struct(docs[id_col].isNull().alias("last"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("key"))
-    found = docs.withColumn("kept_row", same).join(kept, "kept_row", "left_semi")
+    found = docs.withColumn("kept_row", same).join(kept.hint("merge"), "kept_row", "left_semi")
     return bring_back(found.dropDuplicates(["kept_row"]).drop("kept_row"), given, names)
