@@ -77,12 +77,15 @@ def survivors(df: DataFrame, spec: TableSpec) -> DataFrame:
 def duplicates(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Every row that is not its group's survivor, as a multiset (a group of k rows gives k - 1).
 
+    Keys that come once have no such row, so only rows of repeated keys go on.
     Exact copies are counted first (map-side combined), the survivor is chosen
     among the distinct rows, and each distinct row is re-emitted as often as it
-    is surplus. The join back to the survivors is on the key only, so adaptive
-    execution can split a hot key on the large side.
+    is surplus. The joins are on the key only, so adaptive execution can split a
+    hot key on the large side.
     """
     cols = spec.columns
+    repeated = df.groupBy(*[F.col(k).alias(f"_repeated_{k}") for k in spec.keys]).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    df = df.join(repeated, [df[k].eqNullSafe(repeated[f"_repeated_{k}"]) for k in spec.keys], "left_semi")
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     best = first_rows(counted, spec.keys, spec.order, cols).select(
         *[F.col(k).alias(f"_key_{k}") for k in spec.keys], F.struct(*cols).alias("_survivor")

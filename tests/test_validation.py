@@ -121,3 +121,10 @@ def test_every_input_row_lands_once(spark, dataset):
     for row in quality.validation_tally(p, v).collect():
         assert row.input_rows == row.duplicate_rows + row.valid_rows + row.quarantined_rows
         assert row.quarantined_rows > 0
+
+
+def test_only_rows_of_repeated_keys_are_searched_for_duplicates(spark):
+    rows = spark.createDataFrame([borrower("B1"), borrower("B1", 2e6), borrower("B1", 2e6), borrower("B2"), borrower(None), borrower(None)], BORROWERS)
+    found = dedup.duplicates(rows, BORROWER_SPEC)
+    assert "Join LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter((r.borrower_id, r.annual_revenue) for r in found.collect()) == {("B1", 2e6): 2, (None, 1e6): 1}
