@@ -79,7 +79,8 @@ def as_of_snapshot(payments: DataFrame, as_of: dt.datetime, period_cutoff: dt.da
 def latest_known(known: DataFrame) -> DataFrame:
     """Per facility, its greatest period and that period's latest-reported row (ties as in dedup)."""
     order = (("period_end_date", True),) + PAYMENT_SPEC.order
-    picked = dedup.first_rows(known, ["facility_id"], order)
+    columns = ["facility_id", "period_end_date", "days_past_due", "outstanding_exposure", "reported_at"]
+    picked = dedup.first_rows(known, ["facility_id"], order, columns)
     return picked.select(
         "facility_id",
         "period_end_date",

@@ -63,15 +63,28 @@ def first_row(schema: StructType, keys, order, columns):
     return F.min(F.struct(*fields)).alias("_best"), [value(c).alias(c) for c in columns]
 
 
+def deciding(keys, order, columns):
+    """``order`` without last columns that can't change ``columns``: rows that tie before them have the same values there."""
+    order = tuple(order)
+    if set(columns) <= {*keys, *(c for c, _ in order)}:
+        while order and order[-1][0] not in columns:
+            order = order[:-1]
+    return order
+
+
 def first_rows(df: DataFrame, keys, order, columns=None) -> DataFrame:
-    """Per key group, the first row in ``order`` (NULLs last), with ``columns`` (default: all) unchanged."""
-    best, unpack = first_row(df.schema, keys, order, list(columns or df.columns))
+    """Per key group, the first row in ``order`` (NULLs last), with ``columns`` (default: all) unchanged.
+
+    Name the columns that are needed: whole rows are sorted before the shuffle, so each further one takes memory there.
+    """
+    columns = list(columns or df.columns)
+    best, unpack = first_row(df.schema, keys, deciding(keys, order, columns) or order, columns)
     return df.groupBy(*keys).agg(best).select(*unpack)
 
 
-def survivors(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key group: the first row in the spec's order, all columns unchanged."""
-    return first_rows(df, spec.keys, spec.order, spec.columns)
+def survivors(df: DataFrame, spec: TableSpec, columns=None) -> DataFrame:
+    """One row per key group: the first row in the spec's order, with ``columns`` (default: all) unchanged."""
+    return first_rows(df, spec.keys, spec.order, columns or spec.columns)
 
 
 def duplicates(df: DataFrame, spec: TableSpec) -> DataFrame:
