@@ -159,17 +159,20 @@ def roll_rates(rolling: DataFrame) -> DataFrame:
 
 def vintage_curve(rolling: DataFrame, valid_facilities: DataFrame, threshold: int = 60) -> DataFrame:
     """Cumulative share of facilities that reached ``threshold``+ DPD, by disbursement quarter and age."""
-    w = facility_window().rowsBetween(Window.unboundedPreceding, 0)
+    w = facility_window()
     fac = valid_facilities.select("facility_id", "disbursement_date")
     rows = rolling.select("facility_id", "period_end_date", "days_past_due").join(fac, "facility_id", "inner")
+    late = F.coalesce(F.col("days_past_due") >= threshold, F.lit(False)).cast("int")
+    age = vintage_months("period_end_date", "disbursement_date")
     aged = rows.select(
         "facility_id",
         quarter_label("disbursement_date").alias("cohort"),
-        vintage_months("period_end_date", "disbursement_date").alias("months_on_book"),
-        F.max(F.coalesce(F.col("days_past_due") >= threshold, F.lit(False)).cast("int")).over(w).alias("_defaulted"),
+        age.alias("months_on_book"),
+        F.lead(age).over(w).alias("_next"),
+        F.max(late).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_d"),
     ).filter(F.col("months_on_book") >= 0)
-    # A facility may hold several rows at one age; it counts once, defaulted if any of them is.
-    per_facility = aged.groupBy("cohort", "months_on_book", "facility_id").agg(F.max("_defaulted").alias("_d"))
+    # A facility may hold several rows at one age. The last of them counts: it has defaulted if any has.
+    per_facility = aged.filter(F.col("_next").isNull() | (F.col("_next") != F.col("months_on_book")))
     return per_facility.groupBy("cohort", "months_on_book").agg(
         F.count(F.lit(1)).alias("facilities"),
         F.sum("_d").cast("long").alias("defaulted"),

@@ -67,9 +67,9 @@ def payment_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def annotate(survivors: DataFrame, spec: TableSpec, checks: list[tuple[str, Column]]) -> DataFrame:
-    """The survivors with their columns unchanged plus ``reject_reasons``."""
-    return survivors.select(*spec.columns, _reasons(checks).alias("reject_reasons"))
+def annotate(survivors: DataFrame, spec: TableSpec, checks: list[tuple[str, Column]], columns=None) -> DataFrame:
+    """The survivors with ``columns`` (default: all) unchanged plus ``reject_reasons``."""
+    return survivors.select(*(columns or spec.columns), _reasons(checks).alias("reject_reasons"))
 
 
 def passes(checks: list[tuple[str, Column]]) -> Column:
@@ -94,9 +94,9 @@ def annotate_facilities(facilities: DataFrame, valid_borrowers: DataFrame) -> Da
     return annotate(kept, FACILITY_SPEC, facility_checks())
 
 
-def annotate_payments(payments: DataFrame, valid_facilities: DataFrame) -> DataFrame:
-    kept = _with_parent_flag(dedup.survivors(payments, PAYMENT_SPEC), valid_facilities, "facility_id", "facility_id")
-    return annotate(kept, PAYMENT_SPEC, payment_checks())
+def annotate_payments(payments: DataFrame, valid_facilities: DataFrame, columns=None) -> DataFrame:
+    kept = _with_parent_flag(dedup.survivors(payments, PAYMENT_SPEC, columns), valid_facilities, "facility_id", "facility_id")
+    return annotate(kept, PAYMENT_SPEC, payment_checks(), columns)
 
 
 @dataclass(frozen=True)
@@ -120,11 +120,14 @@ class Validated:
         return valid_rows(self.payments)
 
 
-def validate(p: Portfolio) -> Validated:
-    """Cascade validation: borrowers, then facilities against valid borrowers, then payments."""
+def validate(p: Portfolio, payment_columns=None) -> Validated:
+    """Cascade validation: borrowers, then facilities against valid borrowers, then payments.
+
+    ``payment_columns`` names the payment columns to keep (default: all), with at least those of ``TRANSACTIONS``.
+    """
     b = annotate_borrowers(p.borrowers)
     f = annotate_facilities(p.facilities, valid_rows(b))
-    t = annotate_payments(p.payments, valid_rows(f))
+    t = annotate_payments(p.payments, valid_rows(f), payment_columns)
     return Validated(b, f, t)
 
 

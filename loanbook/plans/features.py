@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import history, metrics, reports
 from loanbook.operators.models import with_holdout
-from loanbook.plans.validation import VALIDATION_CTES, validated
+from loanbook.plans.validation import VALIDATION_CTES, validated_snapshots
 from loanbook.session import job_path
 from loanbook.sources.sinks import stored_rows
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
     """Every valid snapshot with its bucket, payment ratio and trailing DPD and payment features."""
-    return history.rolling_features(validated(spark, root)[1].valid_payments)
+    return history.rolling_features(validated_snapshots(spark, root)[1].valid_payments)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each facility's last valid period with trailing features computed over its whole history."""
-    return history.latest_snapshot(validated(spark, root)[1].valid_payments)
+    return history.latest_snapshot(validated_snapshots(spark, root)[1].valid_payments)
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
     """The facility feature table over the raw tables under ``root``."""
-    _, v = validated(spark, root)
+    _, v = validated_snapshots(spark, root)
     return history.feature_table(history.latest_snapshot(v.valid_payments), v.valid_facilities, v.valid_borrowers)
 
 
@@ -58,7 +58,7 @@ def tier_bucket_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def borrower_exposure_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Facilities, limits, exposure, utilization and worst delinquency per borrower."""
-    _, v = validated(spark, root)
+    _, v = validated_snapshots(spark, root)
     # Every valid facility has a valid borrower, so the roll-up needs no borrower join: partial sums
     # form before the shuffle by borrower, and a borrower with very many facilities is no hot task.
     facilities = v.valid_facilities.select("facility_id", "borrower_id", "credit_limit")
@@ -87,7 +87,7 @@ def forward_default_label(spark: SparkSession, root: str) -> DataFrame:
 
 def facility_month_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each facility's last valid snapshot per calendar month."""
-    return history.month_snapshots(validated(spark, root)[1].valid_payments)
+    return history.month_snapshots(validated_snapshots(spark, root)[1].valid_payments)
 
 
 def month_roll_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -117,23 +117,23 @@ def bucket_roll_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def vintage_curve(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative share of facilities that reached 60+ DPD by disbursement quarter and months on book."""
-    _, v = validated(spark, root)
+    _, v = validated_snapshots(spark, root)
     return history.vintage_curve(history.rolling_features(v.valid_payments), v.valid_facilities)
 
 
 def monthly_portfolio_trend(spark: SparkSession, root: str) -> DataFrame:
     """Reporting facilities, exposure and delinquent share per calendar month."""
-    return history.monthly_trend(validated(spark, root)[1].valid_payments)
+    return history.monthly_trend(validated_snapshots(spark, root)[1].valid_payments)
 
 
 def facility_history_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per facility: valid periods, first and last period, worst DPD and calendar gaps."""
-    return history.history_stats(validated(spark, root)[1].valid_payments)
+    return history.history_stats(validated_snapshots(spark, root)[1].valid_payments)
 
 
 def period_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Every gap of more than 45 days between consecutive valid periods of a facility."""
-    return history.period_gaps(validated(spark, root)[1].valid_payments)
+    return history.period_gaps(validated_snapshots(spark, root)[1].valid_payments)
 
 
 def stand_in_scores(spark: SparkSession, root: str) -> DataFrame:

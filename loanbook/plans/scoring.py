@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import metrics, models, reports
-from loanbook.plans.features import build_features, validated
+from loanbook.plans.features import build_features
+from loanbook.plans.validation import validated_snapshots
 from loanbook.session import durable, job_path
 from loanbook.sources.sinks import stored_rows, write_parquet, write_single_csv
 
@@ -106,6 +107,6 @@ def summary_top20(spark: SparkSession, root: str) -> DataFrame:
 
 def run_kpis(spark: SparkSession, root: str) -> DataFrame:
     """One row: facilities, quarantined records, test size, high-risk rate, mean utilization, best AUC."""
-    _, v = validated(spark, root)
+    _, v = validated_snapshots(spark, root)
     fitted = both_models(spark, root)
     return reports.run_kpis(fitted.encoded, v, compare_models(fitted))

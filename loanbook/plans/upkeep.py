@@ -13,6 +13,7 @@ from loanbook.operators import history, quality
 from loanbook.plans.arrivals import AS_OF
 from loanbook.plans.features import FEATURE_CTES
 from loanbook.plans.validation import VALIDATION_CTES, validated
+from loanbook.schema import TRANSACTIONS
 from loanbook.session import job_path
 from loanbook.sources.sinks import stored_rows, write_parquet
 from loanbook.sources.tables import Portfolio, load_portfolio
@@ -25,7 +26,7 @@ def source_file_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _features(p: Portfolio, payments: DataFrame) -> DataFrame:
-    v = quality.validate(Portfolio(p.borrowers, p.facilities, payments))
+    v = quality.validate(Portfolio(p.borrowers, p.facilities, payments), TRANSACTIONS.fieldNames())
     return history.feature_table(history.latest_snapshot(v.valid_payments), v.valid_facilities, v.valid_borrowers)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import dedup, quality
-from loanbook.schema import BORROWER_SPEC, FACILITY_SPEC, PAYMENT_SPEC
+from loanbook.schema import BORROWER_SPEC, FACILITY_SPEC, PAYMENT_SPEC, TRANSACTIONS
 from loanbook.session import job_path
 from loanbook.sources.sinks import stored_rows, write_csv
 from loanbook.sources.tables import Portfolio, load_portfolio
@@ -17,6 +17,12 @@ def validated(spark: SparkSession, root: str) -> tuple[Portfolio, quality.Valida
     return p, quality.validate(p)
 
 
+def validated_snapshots(spark: SparkSession, root: str) -> tuple[Portfolio, quality.Validated]:
+    """As ``validated``, with payments that have no arrival time and feed file: most of a row's size, unused after deduplication."""
+    p = load_portfolio(spark, root)
+    return p, quality.validate(p, TRANSACTIONS.fieldNames())
+
+
 def _quarantine(spark: SparkSession, root: str, name: str, checked: DataFrame) -> DataFrame:
     """Rejected rows, also written as headered CSV to the query's state folder."""
     out = job_path(spark, f"quarantine_{name}", root)

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from loanbook.plans import arrivals
+from loanbook.plans import arrivals, features
 from loanbook.schema import BORROWERS, FACILITIES, PAYMENT_HISTORY
 
 D = dt.date
@@ -39,3 +39,11 @@ def test_as_of_snapshot_sorts_no_file_names(spark, root):
     found = arrivals.as_of_portfolio_snapshot(spark, root)
     assert "source_file" not in steps(found)
     assert [(r.period_end_date, r.days_past_due) for r in found.collect()] == [(D(2022, 2, 28), 2)]
+
+
+def test_vintage_curve_has_no_group_per_facility_and_age(spark, root):
+    found = features.vintage_curve(spark, root)
+    assert "source_file" not in steps(found)
+    assert "Aggregate [cohort" in steps(found)
+    assert not [line for line in steps(found).splitlines() if "Aggregate [cohort" in line and "facility_id" in line.split("]")[0]]
+    assert sorted((r.months_on_book, r.facilities, r.defaulted) for r in found.collect()) == [(12, 1, 0), (13, 1, 0)]
