@@ -293,14 +293,11 @@ def file_lineage(payments: DataFrame, checked: DataFrame) -> DataFrame:
     ``checked`` holds the deduplicated ``payments`` with their reject reasons.
     """
     good = F.size("reject_reasons") == 0
-    fates = checked.groupBy("facility_id", "source_file").agg(
-        F.count_if(~good).alias("quarantined_rows"), F.count_if(good).alias("valid_rows"), F.max(F.when(good, F.col("period_end_date"))).alias("last")
-    )
     # At most one row per period of a facility reaches this window.
-    newest = F.max("last").over(Window.partitionBy("facility_id"))
-    fates = fates.select("source_file", "quarantined_rows", "valid_rows", F.when(F.col("last") == newest, 1).otherwise(0).alias("current_rows"))
+    newest = F.max(F.when(good, F.col("period_end_date"))).over(Window.partitionBy("facility_id"))
+    fates = checked.select("source_file", good.alias("good"), (good & (F.col("period_end_date") == newest)).alias("current"))
     counted = ("quarantined_rows", "valid_rows", "current_rows")
-    fates = fates.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in counted])
+    fates = fates.groupBy("source_file").agg(*[F.count_if(c).alias(name) for c, name in zip((~F.col("good"), F.col("good"), F.col("current")), counted, strict=True)])
     received = payments.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("received_rows"), F.min("reported_at").alias("first_reported_at"), F.max("reported_at").alias("last_reported_at")
     )

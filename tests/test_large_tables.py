@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from loanbook.plans import arrivals, features
+from loanbook.plans import arrivals, features, upkeep
 from loanbook.schema import BORROWERS, FACILITIES, PAYMENT_HISTORY
 
 D = dt.date
@@ -47,3 +47,12 @@ def test_vintage_curve_has_no_group_per_facility_and_age(spark, root):
     assert "Aggregate [cohort" in steps(found)
     assert not [line for line in steps(found).splitlines() if "Aggregate [cohort" in line and "facility_id" in line.split("]")[0]]
     assert sorted((r.months_on_book, r.facilities, r.defaulted) for r in found.collect()) == [(12, 1, 0), (13, 1, 0)]
+
+
+def test_file_lineage_has_no_group_per_facility_and_file(spark, root):
+    found = upkeep.source_file_lineage(spark, root)
+    assert not [line for line in steps(found).splitlines() if "Aggregate [facility_id" in line and ", source_file" in line.split("]")[0]]
+    assert {r.source_file: (r.received_rows, r.superseded_rows, r.valid_rows, r.current_rows) for r in found.collect()} == {
+        "a.csv": (2, 0, 2, 1),
+        "b.csv": (1, 1, 0, 0),
+    }
