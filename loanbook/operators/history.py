@@ -165,7 +165,6 @@ def vintage_curve(rolling: DataFrame, valid_facilities: DataFrame, threshold: in
     late = F.coalesce(F.col("days_past_due") >= threshold, F.lit(False)).cast("int")
     age = vintage_months("period_end_date", "disbursement_date")
     aged = rows.select(
-        "facility_id",
         quarter_label("disbursement_date").alias("cohort"),
         age.alias("months_on_book"),
         F.lead(age).over(w).alias("_next"),
@@ -181,19 +180,17 @@ def vintage_curve(rolling: DataFrame, valid_facilities: DataFrame, threshold: in
 
 def monthly_trend(valid_payments: DataFrame, delinquent_dpd: int = 30) -> DataFrame:
     """Exposure and delinquent share per calendar month of valid snapshots."""
+    month = month_start("period_end_date")
     rows = valid_payments.select(
-        month_start("period_end_date").alias("period_month"),
-        "facility_id",
+        month.alias("period_month"),
+        F.lead(month).over(facility_window()).alias("_next"),
         "outstanding_exposure",
         F.when(F.col("days_past_due") > delinquent_dpd, F.col("outstanding_exposure")).alias("_late"),
     )
-    # Distinct facilities per month via a grouped pre-count: no distinct-aggregate expansion.
-    per_facility = rows.groupBy("period_month", "facility_id").agg(
-        F.sum("outstanding_exposure").alias("_exp"), F.sum("_late").alias("_late")
-    )
-    return per_facility.groupBy("period_month").agg(
-        F.count(F.lit(1)).alias("reporting_facilities"),
-        F.sum("_exp").alias("total_exposure"),
+    # A facility counts in its last row of a month: no group per facility and month is needed.
+    return rows.groupBy("period_month").agg(
+        F.count_if(F.col("_next").isNull() | (F.col("_next") != F.col("period_month"))).alias("reporting_facilities"),
+        F.sum("outstanding_exposure").alias("total_exposure"),
         F.coalesce(F.sum("_late"), F.lit(0.0)).alias("delinquent_exposure"),
     ).withColumn(
         "delinquent_share",

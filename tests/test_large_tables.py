@@ -56,3 +56,9 @@ def test_file_lineage_has_no_group_per_facility_and_file(spark, root):
         "a.csv": (2, 0, 2, 1),
         "b.csv": (1, 1, 0, 0),
     }
+
+
+def test_monthly_trend_has_no_group_per_facility_and_month(spark, root):
+    found = features.monthly_portfolio_trend(spark, root)
+    assert not [line for line in steps(found).splitlines() if "Aggregate [period_month" in line and "facility_id" in line.split("]")[0]]
+    assert sorted((r.period_month, r.reporting_facilities, r.total_exposure) for r in found.collect()) == [(D(2022, 1, 1), 1, 5e5), (D(2022, 2, 1), 1, 5e5)]
