@@ -7,31 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.operators import disclosure, exposure, retention, scorecard, survival
 from loanbook.plans.early_warning import build_panel, past_and_later
 from loanbook.plans.features import build_features
-from loanbook.plans.validation import VALIDATION_CTES, validated
+from loanbook.plans.validation import VALIDATION_CTES, validated_snapshots
+from loanbook.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from loanbook.session import durable, job_path
 from loanbook.sources.tables import read_table
 
 
 def borrower_exposure_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Each borrower's facilities, limits, exposure and worst delinquency on every date one of them reported."""
-    v = validated(spark, root)[1]
+    v = validated_snapshots(spark, root)[1]
     return exposure.exposure_timeline(v.valid_payments, v.valid_facilities)
 
 
 def borrower_peak_commitment(spark: SparkSession, root: str) -> DataFrame:
     """The most credit and the most facilities each borrower ever had open at the same time, and since when."""
-    return exposure.peak_commitment(validated(spark, root)[1].valid_facilities)
+    return exposure.peak_commitment(validated_snapshots(spark, root)[1].valid_facilities)
 
 
 def time_to_default_curve(spark: SparkSession, root: str) -> DataFrame:
     """Per risk tier, the share of facilities that stay below 90 days past due up to each month on book."""
-    v = validated(spark, root)[1]
+    v = validated_snapshots(spark, root)[1]
     return survival.time_to_default(v.valid_payments, v.valid_facilities, v.valid_borrowers)
 
 
 def utilization_shift_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Facilities whose balance drifts away from what their payments explain, as when credit is suddenly drawn."""
-    v = validated(spark, root)[1]
+    v = validated_snapshots(spark, root)[1]
     return exposure.drift_alerts(v.valid_payments, v.valid_facilities)
 
 

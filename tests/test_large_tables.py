@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from loanbook.plans import arrivals, features, upkeep
+from loanbook.plans import arrivals, features, risk, upkeep
 from loanbook.schema import BORROWERS, FACILITIES, PAYMENT_HISTORY
 
 D = dt.date
@@ -62,3 +62,7 @@ def test_monthly_trend_has_no_group_per_facility_and_month(spark, root):
     found = features.monthly_portfolio_trend(spark, root)
     assert not [line for line in steps(found).splitlines() if "Aggregate [period_month" in line and "facility_id" in line.split("]")[0]]
     assert sorted((r.period_month, r.reporting_facilities, r.total_exposure) for r in found.collect()) == [(D(2022, 1, 1), 1, 5e5), (D(2022, 2, 1), 1, 5e5)]
+
+
+def test_exposure_timeline_sorts_no_file_names(spark, root):
+    assert "source_file" not in steps(risk.borrower_exposure_timeline(spark, root))
