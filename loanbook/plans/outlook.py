@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import outlook
 from loanbook.plans.early_warning import FORWARD_TRAINING_PANEL_SQL, build_panel
-from loanbook.plans.validation import validated
+from loanbook.plans.validation import validated_snapshots
 from loanbook.session import durable
 
 #: The month end that forecasts start from, and the months that they cover.
@@ -19,7 +19,7 @@ TODAY, FORECAST_MONTHS = dt.date(2024, 12, 31), 84
 def cash_flow_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per month to come, how much of today's exposure is repaid on schedule, falls due at maturity or stays open."""
     today = build_panel(spark, root, also=("scheduled_payment",)).filter(F.col("observation_date") == F.lit(TODAY))
-    maturities = validated(spark, root)[1].valid_facilities.select("facility_id", "maturity_date")
+    maturities = validated_snapshots(spark, root)[1].valid_facilities.select("facility_id", "maturity_date")
     return outlook.repayment_schedule(today.join(maturities, "facility_id"), TODAY + dt.timedelta(days=1), FORECAST_MONTHS)
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from loanbook.plans import arrivals, features, risk, upkeep
+from loanbook.plans import arrivals, features, outlook, risk, upkeep
 from loanbook.schema import BORROWERS, FACILITIES, PAYMENT_HISTORY
 
 D = dt.date
@@ -66,3 +66,7 @@ def test_monthly_trend_has_no_group_per_facility_and_month(spark, root):
 
 def test_exposure_timeline_sorts_no_file_names(spark, root):
     assert "source_file" not in steps(risk.borrower_exposure_timeline(spark, root))
+
+
+def test_cash_flow_forecast_sorts_no_file_names(spark, root):
+    assert "source_file" not in steps(outlook.cash_flow_forecast(spark, root))
