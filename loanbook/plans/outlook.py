@@ -25,7 +25,8 @@ def cash_flow_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def default_exposure_at_risk(spark: SparkSession, root: str) -> DataFrame:
     """How much exposure could reach 90+ days past due within three months if many facilities default together."""
-    panel = durable(build_panel(spark, root).filter("days_past_due < 90"))
+    columns = ("observation_date", "facility_id", "dpd_bucket", "outstanding_exposure", "label")
+    panel = durable(build_panel(spark, root).filter("days_past_due < 90").select(*columns))
     return outlook.exposure_at_risk(panel.filter(F.col("observation_date") == F.lit(TODAY)), outlook.default_chances(panel))
 
 

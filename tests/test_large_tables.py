@@ -35,6 +35,20 @@ def steps(df):
     return "\n".join(line for line in plan.splitlines() if "Relation [" not in line)
 
 
+class Stored(Exception):
+    """Stops a query where it stores rows."""
+
+
+def stored_columns(monkeypatch, module, query, *args):
+    def stop(df):
+        raise Stored(df.columns)
+
+    monkeypatch.setattr(module, "durable", stop)
+    with pytest.raises(Stored) as stopped:
+        query(*args)
+    return set(stopped.value.args[0])
+
+
 def test_as_of_snapshot_sorts_no_file_names(spark, root):
     found = arrivals.as_of_portfolio_snapshot(spark, root)
     assert "source_file" not in steps(found)
@@ -70,3 +84,8 @@ def test_exposure_timeline_sorts_no_file_names(spark, root):
 
 def test_cash_flow_forecast_sorts_no_file_names(spark, root):
     assert "source_file" not in steps(outlook.cash_flow_forecast(spark, root))
+
+
+def test_exposure_at_risk_stores_few_columns(spark, root, monkeypatch):
+    stored = stored_columns(monkeypatch, outlook, outlook.default_exposure_at_risk, spark, root)
+    assert stored == {"observation_date", "facility_id", "dpd_bucket", "outstanding_exposure", "label"}
