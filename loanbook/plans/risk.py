@@ -38,7 +38,8 @@ def utilization_shift_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def scorecard_bins(spark: SparkSession, root: str) -> DataFrame:
     """Bins of every predictor with steadily rising or falling default rates, from the early-warning training rows."""
-    return scorecard.monotone_bins(past_and_later(durable(build_panel(spark, root)))[0])
+    training = past_and_later(build_panel(spark, root))[0]
+    return scorecard.monotone_bins(durable(training.select(*CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS, "label")))
 
 
 def facility_retention_matrix(spark: SparkSession, root: str) -> DataFrame:

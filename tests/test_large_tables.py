@@ -89,3 +89,8 @@ def test_cash_flow_forecast_sorts_no_file_names(spark, root):
 def test_exposure_at_risk_stores_few_columns(spark, root, monkeypatch):
     stored = stored_columns(monkeypatch, outlook, outlook.default_exposure_at_risk, spark, root)
     assert stored == {"observation_date", "facility_id", "dpd_bucket", "outstanding_exposure", "label"}
+
+
+def test_scorecard_bins_store_predictors_and_label_only(spark, root, monkeypatch):
+    stored = stored_columns(monkeypatch, risk, risk.scorecard_bins, spark, root)
+    assert "label" in stored and not stored & {"borrower_id", "facility_id", "observation_date", "dpd_bucket"}
