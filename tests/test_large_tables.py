@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from loanbook.plans import arrivals, features, outlook, risk, upkeep
+from loanbook.plans import arrivals, early_warning, features, outlook, risk, upkeep
 from loanbook.schema import BORROWERS, FACILITIES, PAYMENT_HISTORY
 
 D = dt.date
@@ -94,3 +94,8 @@ def test_exposure_at_risk_stores_few_columns(spark, root, monkeypatch):
 def test_scorecard_bins_store_predictors_and_label_only(spark, root, monkeypatch):
     stored = stored_columns(monkeypatch, risk, risk.scorecard_bins, spark, root)
     assert "label" in stored and not stored & {"borrower_id", "facility_id", "observation_date", "dpd_bucket"}
+
+
+def test_predictor_drift_stores_no_ids(spark, root, monkeypatch):
+    stored = stored_columns(monkeypatch, early_warning, early_warning.predictor_drift, spark, root)
+    assert "observation_date" in stored and not stored & {"borrower_id", "facility_id", "dpd_bucket"}
