@@ -9,12 +9,17 @@ Grouping treats NULL keys as one value.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampType
 
 from loanbook.schema import TableSpec
 
+REPEATED = "_repeated"
+
 
 def sort_key(schema: StructType, order) -> Column:
     """Struct whose ascending order is the given (column, descending) order, NULLs last.
@@ -87,28 +92,53 @@ def survivors(df: DataFrame, spec: TableSpec, columns=None) -> DataFrame:
     return first_rows(df, spec.keys, spec.order, columns or spec.columns)
 
 
+def _repeated_keys(df: DataFrame, keys) -> DataFrame:
+    """The keys that come more than once, as ``_repeated_<column>``."""
+    return df.groupBy(*[F.col(k).alias(f"_repeated_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+
+
+def mark_repeated(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every row with a flag that is false if its key comes once, so that the row is its own survivor.
+
+    Counting keys is far cheaper than sorting whole rows, and most keys come once. Rows with a NULL
+    in their key are flagged too. The repeated keys are hashed, so the rows are not sorted to meet them.
+    """
+    repeated = _repeated_keys(df, spec.keys).hint("shuffle_hash")
+    joined = df.join(repeated, [df[k] == repeated[f"_repeated_{k}"] for k in spec.keys], "left")
+    flag = reduce(or_, [df[k].isNull() for k in spec.keys], repeated["_rows"].isNotNull())
+    return joined.select(*[df[c] for c in spec.columns], flag.alias(REPEATED))
+
+
 def duplicates(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Every row that is not its group's survivor, as a multiset (a group of k rows gives k - 1).
 
     Keys that come once have no such row, so only rows of repeated keys go on.
-    Exact copies are counted first (map-side combined), the survivor is chosen
-    among the distinct rows, and each distinct row is re-emitted as often as it
-    is surplus. The joins are on the key only, so adaptive execution can split a
-    hot key on the large side.
     """
-    cols = spec.columns
-    repeated = df.groupBy(*[F.col(k).alias(f"_repeated_{k}") for k in spec.keys]).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    repeated = _repeated_keys(df, spec.keys)
     df = df.join(repeated, [df[k].eqNullSafe(repeated[f"_repeated_{k}"]) for k in spec.keys], "left_semi")
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    best = first_rows(counted, spec.keys, spec.order, cols).select(
-        *[F.col(k).alias(f"_key_{k}") for k in spec.keys], F.struct(*cols).alias("_survivor")
-    )
+    counted = copies(df, spec)
+    return surplus(counted, first_rows(counted, spec.keys, spec.order, spec.columns), spec)
+
+
+def copies(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The distinct rows, with the number of exact copies of each (map-side combined)."""
+    return df.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def surplus(counted: DataFrame, kept: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of ``counted`` copies without one copy of each in ``kept``, the survivors of all their keys.
+
+    Each distinct row is re-emitted as often as it is surplus. The join is on the key only, so
+    adaptive execution can split a hot key on the large side.
+    """
+    cols = spec.columns
+    best = kept.select(*[F.col(k).alias(f"_key_{k}") for k in spec.keys], F.struct(*cols).alias("_survivor"))
     cond = [counted[k].eqNullSafe(best[f"_key_{k}"]) for k in spec.keys]
     joined = counted.join(best, cond, "inner")
     is_survivor = F.struct(*[joined[c] for c in cols]).eqNullSafe(F.col("_survivor"))
-    surplus = F.col("_copies") - F.when(is_survivor, 1).otherwise(0)
+    extra = F.col("_copies") - F.when(is_survivor, 1).otherwise(0)
     return (
-        joined.select(*[joined[c] for c in cols], surplus.alias("_surplus"))
+        joined.select(*[joined[c] for c in cols], extra.alias("_surplus"))
         .filter(F.col("_surplus") > 0)
         .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_surplus").cast("int"))).alias("_copy"))
         .drop("_copy")

@@ -50,18 +50,22 @@ def validate_portfolio_to(spark: SparkSession, p: Portfolio, out: str) -> tuple[
     annotated = {}
     parent = None
     for spec, raw in ((BORROWER_SPEC, p.borrowers), (FACILITY_SPEC, p.facilities), (PAYMENT_SPEC, p.payments)):
+        rows, columns = dedup.mark_repeated(raw, spec), (*spec.columns, dedup.REPEATED)
         if spec is BORROWER_SPEC:
-            flagged = quality.annotate_borrowers(raw)
+            checked = quality.check_borrowers(rows, columns)
         elif spec is FACILITY_SPEC:
-            flagged = quality.annotate_facilities(raw, parent)
+            checked = quality.check_facilities(rows, parent, columns)
         else:
-            flagged = quality.annotate_payments(raw, parent)
-        flagged = _persisted(spark, flagged, at("_stage", "annotated", spec.name))
-        annotated[spec.name] = flagged
+            checked = quality.check_payments(rows, parent, columns)
+        # Only rows whose key comes again are compared with others; the rest pass through once.
+        checked = _persisted(spark, checked, at("_stage", "checked", spec.name))
+        once, repeated = (checked.filter(rows_of).drop(dedup.REPEATED) for rows_of in (~F.col(dedup.REPEATED), dedup.REPEATED))
+        kept = _persisted(spark, dedup.first_rows(repeated, spec.keys, spec.order), at("_stage", "kept", spec.name))
+        flagged = annotated[spec.name] = once.unionByName(kept)
         write_parquet(quality.valid_rows(flagged), at("valid", spec.name))
         parent = spark.read.parquet(at("valid", spec.name))
         write_csv(quality.quarantined_rows(flagged), at("quarantine", spec.name))
-        write_parquet(dedup.duplicates(raw, spec), at("duplicates", spec.name))
+        write_parquet(dedup.surplus(dedup.copies(repeated, spec), kept, spec), at("duplicates", spec.name))
     v = quality.Validated(annotated["borrowers"], annotated["facilities"], annotated["payment_history"])
     return v, quality.validation_tally(p, v)
 

@@ -1,10 +1,13 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from loanbook.operators import dedup
 from loanbook.plans import features
 from loanbook.plans.portfolio import run_portfolio_batch, validate_portfolio_to
-from loanbook.sources.tables import load_portfolio
+from loanbook.schema import BORROWERS, FACILITIES, PAYMENT_HISTORY
+from loanbook.sources.tables import Portfolio, load_portfolio
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -26,6 +29,27 @@ def test_validation_job_writes_and_reruns(spark, scratch):
         assert row.input_rows == row.duplicate_rows + row.valid_rows + row.quarantined_rows
 
 
+def test_validation_job_compares_rows_of_repeated_keys_only(spark, scratch, monkeypatch):
+    """Made-up borrowers: B1 comes once, B2 and the NULL key twice, B3 as exact copies."""
+    day = dt.date(2020, 1, 1)
+    ids = [("B1", 10.0), ("B2", 20.0), ("B2", 10.0), ("B3", 10.0), ("B3", 10.0), ("B3", 10.0), (None, 20.0), (None, 10.0)]
+    borrowers = spark.createDataFrame([(i, "Retail", "Prime", revenue, 5, day) for i, revenue in ids], BORROWERS)
+    p = Portfolio(borrowers, spark.createDataFrame([], FACILITIES), spark.createDataFrame([], PAYMENT_HISTORY))
+    compared, first_rows = [], dedup.first_rows
+
+    def watched(df, *args):
+        compared.extend(r.borrower_id for r in df.collect() if "borrower_id" in df.columns and "facility_id" not in df.columns)
+        return first_rows(df, *args)
+
+    monkeypatch.setattr(dedup, "first_rows", watched)
+    _, tally = validate_portfolio_to(spark, p, scratch)
+    assert set(compared) == {"B2", "B3", None}
+    assert tuple(tally.filter("table_name = 'borrowers'").first())[1:] == (8, 4, 3, 1)
+    rows = {part: spark.read.parquet(f"{scratch}/{part}/borrowers").collect() for part in ("valid", "duplicates")}
+    assert sorted((r.borrower_id, r.annual_revenue) for r in rows["valid"]) == [("B1", 10.0), ("B2", 10.0), ("B3", 10.0)]
+    assert sorted((r.borrower_id or "", r.annual_revenue) for r in rows["duplicates"]) == [("", 20.0), ("B2", 20.0), ("B3", 10.0), ("B3", 10.0)]
+
+
 def test_batch_job_outputs(spark, scratch):
     root = os.path.join(data_root(), "sf0.001")
     summary = run_portfolio_batch(spark, root, scratch).collect()
