@@ -39,6 +39,20 @@ def _persisted(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _compared_payments(spark: SparkSession, payments: DataFrame, valid_facilities: DataFrame, at: Layout) -> tuple[DataFrame, DataFrame]:
+    """The annotated survivors of the payments, and the rows that lost to them.
+
+    Only rows whose key comes again are compared with others; the rest pass through once.
+    """
+    spec = PAYMENT_SPEC
+    checked = quality.check_payments(dedup.mark_repeated(payments, spec), valid_facilities, (*spec.columns, dedup.REPEATED))
+    checked = _persisted(spark, checked, at("_stage", "checked", spec.name))
+    once = checked.filter(~F.col(dedup.REPEATED)).drop(dedup.REPEATED)
+    repeated = checked.filter(dedup.REPEATED).drop(dedup.REPEATED)
+    kept = _persisted(spark, dedup.first_rows(repeated, spec.keys, spec.order), at("_stage", "kept", spec.name))
+    return once.unionByName(kept), dedup.surplus(dedup.copies(repeated, spec), kept, spec)
+
+
 def validate_portfolio_to(spark: SparkSession, p: Portfolio, out: str) -> tuple[quality.Validated, DataFrame]:
     """Deduplicate and validate the three tables in cascade order, writing every output.
 
@@ -50,22 +64,16 @@ def validate_portfolio_to(spark: SparkSession, p: Portfolio, out: str) -> tuple[
     annotated = {}
     parent = None
     for spec, raw in ((BORROWER_SPEC, p.borrowers), (FACILITY_SPEC, p.facilities), (PAYMENT_SPEC, p.payments)):
-        rows, columns = dedup.mark_repeated(raw, spec), (*spec.columns, dedup.REPEATED)
-        if spec is BORROWER_SPEC:
-            checked = quality.check_borrowers(rows, columns)
-        elif spec is FACILITY_SPEC:
-            checked = quality.check_facilities(rows, parent, columns)
+        if spec is PAYMENT_SPEC:
+            flagged, lost = _compared_payments(spark, raw, parent, at)
         else:
-            checked = quality.check_payments(rows, parent, columns)
-        # Only rows whose key comes again are compared with others; the rest pass through once.
-        checked = _persisted(spark, checked, at("_stage", "checked", spec.name))
-        once, repeated = (checked.filter(rows_of).drop(dedup.REPEATED) for rows_of in (~F.col(dedup.REPEATED), dedup.REPEATED))
-        kept = _persisted(spark, dedup.first_rows(repeated, spec.keys, spec.order), at("_stage", "kept", spec.name))
-        flagged = annotated[spec.name] = once.unionByName(kept)
+            flagged = quality.annotate_borrowers(raw) if spec is BORROWER_SPEC else quality.annotate_facilities(raw, parent)
+            flagged, lost = _persisted(spark, flagged, at("_stage", "annotated", spec.name)), dedup.duplicates(raw, spec)
+        annotated[spec.name] = flagged
         write_parquet(quality.valid_rows(flagged), at("valid", spec.name))
         parent = spark.read.parquet(at("valid", spec.name))
         write_csv(quality.quarantined_rows(flagged), at("quarantine", spec.name))
-        write_parquet(dedup.surplus(dedup.copies(repeated, spec), kept, spec), at("duplicates", spec.name))
+        write_parquet(lost, at("duplicates", spec.name))
     v = quality.Validated(annotated["borrowers"], annotated["facilities"], annotated["payment_history"])
     return v, quality.validation_tally(p, v)
 
